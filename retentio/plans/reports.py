@@ -142,3 +142,156 @@ def retention_by_registration_timing(spark: SparkSession, location: str) -> Data
     rows = (labelled_cohort(src).join(regs, ["student_id", "start_term"], "left")
             .withColumn("reg_week", F.floor(F.col("first_reg") / F.lit(7)).cast("int")))
     return _rates(rows, ["start_term", "reg_week"])
+
+
+# ---------------------------------------------------------------------------
+# Independent DuckDB statements for these jobs, over views named after the
+# source relations. Text is compared as the warehouse does (case and trailing
+# spaces ignored); each statement is written directly from the job's purpose.
+
+CANONICAL_STUDENT_TERMS_SQL = r"""
+  SELECT student_id, upper(regexp_replace(term, '\s', '', 'g')) AS term, term_order,
+         lower(rtrim(enrolled)) AS enrolled, lower(rtrim(instructional_area)) AS instructional_area,
+         lower(rtrim(early_college)) AS early_college,
+         CASE WHEN isnan(gpa_cumulative) THEN NULL ELSE gpa_cumulative END AS gpa_cumulative,
+         lower(rtrim(retention_status)) AS retention_status,
+         upper(regexp_replace(starting_cohort_term, '\s', '', 'g')) AS starting_cohort_term,
+         upper(rtrim(home_college)) AS home_college, lower(rtrim(gender)) AS gender, age_at_census,
+         lower(rtrim(ethnicity)) AS ethnicity, lower(rtrim(star_eligibility)) AS star_eligibility,
+         lower(rtrim(declared_degree)) AS declared_degree, lower(rtrim(full_or_part_time)) AS full_or_part_time,
+         lower(rtrim(athletic_indicator)) AS athletic_indicator, lower(rtrim(academic_plan)) AS academic_plan
+  FROM student_terms
+"""
+
+ENROLLED_CREDIT_SQL = ("lower(rtrim(enrolled)) = 'yes' "
+                       "AND lower(rtrim(instructional_area)) = 'semester credit'")
+
+TERM_HEADCOUNTS_SQL = f"""
+SELECT upper(regexp_replace(term, '\\s', '', 'g')) AS term, upper(rtrim(home_college)) AS home_college,
+       count(DISTINCT student_id) AS students
+FROM student_terms WHERE {ENROLLED_CREDIT_SQL}
+GROUP BY 1, 2
+"""
+
+RETENTION_LABEL_SQL = f"""
+WITH e AS (SELECT DISTINCT student_id, term_order FROM student_terms WHERE {ENROLLED_CREDIT_SQL})
+SELECT e.student_id, e.term_order, CASE WHEN n.student_id IS NULL THEN 0 ELSE 1 END AS retained
+FROM e LEFT JOIN e n ON n.student_id = e.student_id
+     AND n.term_order = e.term_order + CASE WHEN e.term_order % 100 = 2 THEN 1 ELSE 99 END
+WHERE e.term_order % 100 IN (2, 3)
+"""
+
+PRIOR_TERM_GPA_SQL = f"""
+WITH g AS (SELECT student_id, term_order,
+                  max(CASE WHEN isnan(gpa_cumulative) THEN NULL ELSE gpa_cumulative END) AS g
+           FROM student_terms WHERE {ENROLLED_CREDIT_SQL} GROUP BY 1, 2)
+SELECT student_id, term_order, lag(g) OVER (PARTITION BY student_id ORDER BY term_order) AS gpa_at_start
+FROM g
+"""
+
+FIRST_REGISTRATION_SQL = r"""
+SELECT r.colleague_id AS student_id, upper(regexp_replace(r.term, '\s', '', 'g')) AS term,
+       CAST(min(date_diff('day', s.start_date, CAST(r.status_date AS DATE))) AS INTEGER) AS first_reg
+FROM registrations r LEFT JOIN class_sections s ON r.class_section = s.class_section
+WHERE lower(rtrim(r.status)) = 'e' AND lower(rtrim(r.academic_level)) = 'cred'
+GROUP BY 1, 2
+"""
+
+EVER_EARLY_COLLEGE_SQL = """
+SELECT student_id,
+       max(CASE WHEN lower(rtrim(enrolled)) = 'yes' AND lower(rtrim(early_college)) = 'yes'
+                THEN 1 ELSE 0 END) AS ever_early_college
+FROM student_terms GROUP BY 1
+"""
+
+TEST_WAIVER_FLAG_SQL = """
+WITH k AS (SELECT DISTINCT student_id, term_order FROM student_terms),
+w AS (SELECT student_id, min(term_taken_order) AS w FROM tests
+      WHERE lower(rtrim(test_category)) = 'placement test waiver' GROUP BY 1)
+SELECT k.student_id, k.term_order, CASE WHEN k.term_order >= w.w THEN 1 ELSE 0 END AS test_waiver
+FROM k LEFT JOIN w USING (student_id)
+"""
+
+PELL_ELIGIBILITY_SQL = r"""
+WITH k AS (SELECT DISTINCT student_id, upper(regexp_replace(term, '\s', '', 'g')) AS term FROM student_terms),
+k2 AS (SELECT student_id, term,
+              TRY_CAST(left(term, 4) AS INTEGER) + CASE WHEN substr(term, 5, 2) = 'FA' THEN 1 ELSE 0 END AS aid_year
+       FROM k WHERE substr(term, 5, 2) IN ('SP', 'FA')),
+p AS (SELECT DISTINCT student_id, aid_year FROM financial_aid
+      WHERE lower(rtrim(federal_id)) = 'pell' AND lower(rtrim(pell_candidacy)) = 'yes')
+SELECT k2.student_id, k2.term, k2.aid_year,
+       CASE WHEN p.student_id IS NULL THEN 0 ELSE 1 END AS pell_eligible
+FROM k2 LEFT JOIN p ON p.student_id = k2.student_id AND p.aid_year = k2.aid_year
+"""
+
+BEST_SCORES_AS_OF_SQL = """
+WITH k AS (SELECT DISTINCT student_id, term_order FROM student_terms),
+tq AS (SELECT DISTINCT student_id, lower(rtrim(test)) AS test, lower(rtrim(test_category)) AS cat,
+              high_score, term_taken_order FROM tests),
+q AS (SELECT * FROM tq WHERE test IN ('cccrtw - writing', 'act - composite', 'aleks ppl - math')
+                          OR (cat = 'sat' AND high_score >= 100)),
+undated AS (SELECT student_id, count(*) AS n FROM q WHERE term_taken_order IS NULL GROUP BY 1),
+a AS (
+  SELECT k.student_id, k.term_order,
+         max(CASE WHEN q.test = 'aleks ppl - math' THEN q.high_score END) AS aleks,
+         max(CASE WHEN q.test = 'sat - new - evidence based read & writing' THEN q.high_score END) AS sat_english,
+         max(CASE WHEN q.test = 'sat - new - math section score sat' THEN q.high_score END) AS sat_math,
+         max(CASE WHEN q.test = 'act - composite' THEN q.high_score END) AS act_composite,
+         max(CASE WHEN q.test = 'cccrtw - writing' THEN q.high_score END) AS cccrtw,
+         count(*) AS n
+  FROM k JOIN q ON q.student_id = k.student_id AND q.term_taken_order <= k.term_order
+  GROUP BY 1, 2)
+SELECT k.student_id, k.term_order, a.aleks, a.sat_english, a.sat_math, a.act_composite, a.cccrtw,
+       CAST(CASE WHEN a.n > 0 THEN a.n + coalesce(u.n, 0) ELSE 0 END AS INTEGER) AS count_tests,
+       CASE WHEN a.n > 0 THEN 1 ELSE 0 END AS ptest_exists
+FROM k LEFT JOIN a USING (student_id, term_order) LEFT JOIN undated u USING (student_id)
+"""
+
+SOURCE_KEY_VIOLATIONS_SQL = f"""
+WITH st AS ({CANONICAL_STUDENT_TERMS_SQL}),
+v AS (SELECT *, count(*) AS copies FROM st GROUP BY ALL)
+SELECT student_id, term_order, sum(copies) AS n_rows, count(*) AS n_versions
+FROM v GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+ELIGIBLE_COHORT_SQL = f"""
+WITH st AS ({CANONICAL_STUDENT_TERMS_SQL}),
+versions AS (SELECT DISTINCT * FROM st),
+single AS (SELECT student_id, term_order FROM versions GROUP BY 1, 2 HAVING count(*) = 1),
+clean AS (SELECT v.* FROM versions v JOIN single USING (student_id, term_order))
+SELECT c.student_id, c.term AS start_term, c.term_order, c.home_college FROM clean c
+WHERE c.term IN ('2024SP', '2023SP', '2022SP', '2021SP')
+  AND enrolled = 'yes' AND instructional_area = 'semester credit' AND early_college = 'no'
+  AND declared_degree <> 'na'
+  AND academic_plan NOT IN ('communications technology-aas', 'electric construction tech-aas')
+  AND NOT EXISTS (SELECT 1 FROM degrees d WHERE d.student_id = c.student_id AND d.term_order = c.term_order)
+"""
+
+RETENTION_RATES_SQL = f"""
+WITH st AS ({CANONICAL_STUDENT_TERMS_SQL}),
+versions AS (SELECT DISTINCT * FROM st),
+single AS (SELECT student_id, term_order FROM versions GROUP BY 1, 2 HAVING count(*) = 1),
+clean AS (SELECT v.* FROM versions v JOIN single USING (student_id, term_order)),
+cohort AS (
+  SELECT c.*, c.term_order + CASE WHEN c.term_order % 100 = 2 THEN 1 ELSE 99 END AS nxt FROM clean c
+  WHERE c.term_order % 100 IN (2, 3)
+    AND enrolled = 'yes' AND instructional_area = 'semester credit' AND early_college = 'no'
+    AND declared_degree <> 'na'
+    AND academic_plan NOT IN ('communications technology-aas', 'electric construction tech-aas')
+    AND NOT EXISTS (SELECT 1 FROM degrees d WHERE d.student_id = c.student_id AND d.term_order = c.term_order)),
+e AS (SELECT DISTINCT student_id, term_order FROM st
+      WHERE enrolled = 'yes' AND instructional_area = 'semester credit'),
+labelled AS (
+  SELECT c.term AS start_term, c.home_college, CASE WHEN e.student_id IS NULL THEN 0 ELSE 1 END AS retained
+  FROM cohort c LEFT JOIN e ON e.student_id = c.student_id AND e.term_order = c.nxt
+  WHERE c.nxt IN (SELECT DISTINCT term_order FROM student_terms))
+SELECT start_term, home_college, count(*) AS n, sum(retained) AS retained, sum(retained) / count(*) AS rate
+FROM labelled GROUP BY 1, 2
+"""
+
+LOAD_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {t})) AS columns"
+    for t in ["student_terms", "degrees", "registrations", "class_sections", "tests",
+              "financial_aid", "service_indicators", "score_history"])
