@@ -100,3 +100,10 @@ APPENDED = _schema(
     ("student_id", S), ("start_term", S), ("retention_score", D), ("hc_percentile", D),
     ("tier", S), ("hc", S), ("published_on", DT),
 )
+
+FEATURE_SNAPSHOT = T.StructType(FEATURES.fields + [T.StructField("snapshot_date", DT, True)])
+
+
+def with_snapshot_date(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with a trailing ``snapshot_date`` column."""
+    return T.StructType(schema.fields + [T.StructField("snapshot_date", DT, True)])
