@@ -30,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "retentio",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # Local mode runs every task in the driver JVM.
+            builder = builder.config("spark.driver.memory", "16g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
