@@ -24,22 +24,31 @@ def term_timeline(st: DataFrame, offsets: dict[int, int] | None = None) -> DataF
     term's enrolled rows), gpa_at_start (gpa_current of the latest earlier
     enrolled term, however long ago; NULL for the first), retained (1 when the
     student is enrolled at the next main term, by ``offsets`` per slot; NULL for
-    summers).
+    summers) and ever_early_college (enrolled as early college in any term).
+    All come from one shuffle of the student's term rows.
     """
     st_c = canonical_student_terms(st)
-    enrolled = (st_c.filter(enrolled_credit(st_c))
-                .groupBy(*KEY).agg(F.max("gpa_cumulative").alias("gpa_current")))
+    enrolled = F.coalesce(enrolled_credit(st_c), F.lit(False))
+    early = F.coalesce((F.col("enrolled") == "yes") & (F.col("early_college") == "yes"), F.lit(False))
+    per_term = (st_c.groupBy(*KEY)
+                .agg(F.max(F.when(enrolled, F.col("gpa_cumulative"))).alias("gpa_current"),
+                     F.max(enrolled.cast("int")).alias("_enrolled"),
+                     F.max(early.cast("int")).alias("_early")))
     by_student = Window.partitionBy("student_id")
     earlier = by_student.orderBy("term_order").rowsBetween(Window.unboundedPreceding, -1)
     nxt = next_main_term_order("term_order", offsets or NEXT_MAIN_TERM_OFFSET)
+    is_enrolled = F.col("_enrolled") == 1
     # The previous enrolled term's GPA: the struct with the largest term order wins.
-    prev = F.max(F.struct("term_order", "gpa_current")).over(earlier)
-    return (enrolled
-            .withColumn("_orders", F.collect_set("term_order").over(by_student))
+    prev = F.max(F.when(is_enrolled, F.struct("term_order", "gpa_current"))).over(earlier)
+    orders = F.collect_set(F.when(is_enrolled, F.col("term_order"))).over(by_student)
+    return (per_term
+            .withColumn("_orders", orders)
             .withColumn("gpa_at_start", prev.getField("gpa_current"))
             .withColumn("retained", F.when(nxt.isNotNull(),
                                            F.array_contains("_orders", nxt).cast("int")))
-            .drop("_orders"))
+            .withColumn("ever_early_college", F.max("_early").over(by_student))
+            .filter(is_enrolled)
+            .drop("_orders", "_enrolled", "_early"))
 
 
 def retention_label(st: DataFrame, offsets: dict[int, int] | None = None) -> DataFrame:

@@ -18,14 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.functions.text import code_literal
+from retentio.functions.text import code, code_literal
 from retentio.operators.attributes import ATTRIBUTE_COLUMNS, attribute_exprs
 from retentio.operators.aid import pell_eligibility
 from retentio.operators.cohort import KEY, clean_student_terms, eligible_rows
 from retentio.operators.indicators import gateway_bridge_expr, programme_members
 from retentio.operators.placement import SCORE_COLUMNS, best_scores_as_of, first_waiver
 from retentio.operators.registration import DEFAULT_SALT_BUCKETS, first_registration
-from retentio.operators.timeline import ever_early_college, term_timeline
+from retentio.operators.timeline import term_timeline
 from retentio.sources.schemas import FALL_FEATURE_COLUMNS, FEATURE_COLUMNS
 from retentio.sources.warehouse import Sources, load_sources
 
@@ -80,24 +80,25 @@ def build_features(sources: Sources, spec: CohortSpec,
     attrs = attribute_exprs()
     base = rows.select("student_id", F.col("term").alias("start_term"), "term_order",
                        "home_college", *[attrs[c].alias(c) for c in ATTRIBUTE_COLUMNS])
-    keys = base.select(*KEY)
+    # Lookup keys come straight from the term rows (a superset of the cohort's),
+    # so the cleaned cohort is computed once and only joined.
+    in_terms = st.filter(code("term").isin(list(spec.terms)))
+    keys = in_terms.select(*KEY).distinct()
+    term_keys = in_terms.select("student_id", code("term").alias("term")).distinct()
 
     gpa_col = "gpa_at_start" if spec.gpa == "prior" else "gpa_current"
     timeline = term_timeline(st, spec.label_offsets).select(
-        *KEY, "retained", F.col(gpa_col).alias("gpa_at_start"))
+        *KEY, "retained", F.col(gpa_col).alias("gpa_at_start"), "ever_early_college")
     tests = best_scores_as_of(sources.tests, keys)
     waiver = first_waiver(sources.tests)
-    early = ever_early_college(st)
     regs = (first_registration(sources.registrations, sources.class_sections, salt_buckets)
             .withColumnRenamed("term", "start_term"))
-    pell = (pell_eligibility(base.select("student_id", F.col("start_term").alias("term")),
-                             sources.financial_aid, spec.aid_offsets)
+    pell = (pell_eligibility(term_keys, sources.financial_aid, spec.aid_offsets)
             .select("student_id", F.col("term").alias("start_term"), "pell_eligible"))
 
     feats = (base.join(timeline, KEY, "left")
              .join(tests, KEY, "left")
              .join(waiver, "student_id", "left")
-             .join(early, "student_id", "left")
              .join(regs, ["student_id", "start_term"], "left")
              .join(pell, ["student_id", "start_term"], "left"))
     if spec.indicator_term:
