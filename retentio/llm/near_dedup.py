@@ -8,8 +8,9 @@ sufficient similarity are joined to classes.
 
 Equal multisets are one node from the start, so copies cost nothing further.
 Within a band's bucket every node is compared with one leader rather than with
-all others; buckets that still hold several classes elect other leaders, until a
-round of comparisons finds no new link.
+all others. In the first round a node meets the leader that most of its buckets
+share. Buckets that still hold several classes then elect leaders of their own,
+and every node meets those of all its buckets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SIMILARITY = 0.8
 #: Two documents of similarity 0.8 agree in one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Rounds of comparisons. A node meets up to ``BANDS`` leaders in each but the first, so that it
+#: is missed with a probability below 1e-5 if a quarter of the texts in its buckets are similar to it.
+ROUNDS = 3
 #: Text hashed at once, in bytes.
 CHUNK = 1 << 21
 
@@ -244,33 +248,27 @@ def link(docs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     texts = written(shingles_of(docs, crowded.select("node").distinct()), "near-shingles")
     classes = crowded.select("node", F.col("node").alias("class")).distinct()
     similarity = F.pandas_udf(similarities, "double")
-    links, tested, turn = None, None, 0
-    while True:
+    links = None
+    for turn in range(ROUNDS):
         members = crowded.join(classes, "node")
-        order = F.xxhash64("node", F.lit(turn))
+        # One order for all buckets at first, then another in every bucket.
+        order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
         leaders = (members.groupBy("bucket")
                    .agg(F.min(F.struct(order.alias("order"), "node", "class")).alias("leader"),
                         F.min("class").alias("low"), F.max("class").alias("high"))
                    .filter("low != high").select("bucket", "leader"))
         pairs = (members.join(written(leaders, "near-leaders"), "bucket")
-                 .filter(F.col("class") != F.col("leader.class"))
-                 .groupBy("node").agg(F.min("leader").alias("leader")).select("node", "leader.node"))
-        pairs = pairs.toDF("node", "leader")
-        if tested is not None:
-            pairs = pairs.join(tested.select("node", "leader"), ["node", "leader"], "left_anti")
-        compared = written(
+                 .filter(F.col("class") != F.col("leader.class")))
+        if turn == 0:
+            pairs = pairs.groupBy("node").agg(F.min("leader").alias("leader"))
+        pairs = pairs.select("node", F.col("leader.node").alias("leader")).distinct()
+        found = written(
             pairs.join(texts, "node").withColumnRenamed("shingles", "own")
             .join(texts.select(F.col("node").alias("leader"), "shingles"), "leader")
-            .select("node", "leader", similarity("own", "shingles").alias("similarity")), "near-compared")
-        tested = compared if tested is None else tested.union(compared)
-        found = compared.filter(F.col("similarity") >= threshold).select("node", "leader")
-        if not found.limit(1).count():
-            break
+            .filter(similarity("own", "shingles") >= threshold).select("node", "leader"), "near-links")
         links = found if links is None else links.union(found)
-        linked = components(links)
-        classes = written(crowded.select("node").distinct().join(linked, "node", "left")
+        classes = written(crowded.select("node").distinct().join(components(links), "node", "left")
                           .select("node", F.coalesce("class", "node").alias("class")), "near-classes")
-        turn += 1
     return classes
 
 
