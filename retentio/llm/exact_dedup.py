@@ -36,7 +36,7 @@ def label_copies(docs: DataFrame) -> DataFrame:
     alone = checked.filter(~F.col("may_repeat")).select(
         "row", "text_sha256", doc_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
-    again = checked.filter("may_repeat").select("row", "text_sha256", "points")
+    again = written(checked.filter("may_repeat").select("row", "text_sha256", "points"), "repeated")
     best = F.min(F.struct((-F.col("points")).alias("shortness"), doc_id.isNull().alias("no_id"),
                           doc_id.alias("doc_id"))).alias("best")
     # Written, so that the join below can split the rows of a text with very many copies.
