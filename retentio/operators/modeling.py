@@ -10,6 +10,7 @@ thread pool: each fit is a distributed job over one persisted frame.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import random
@@ -256,8 +257,12 @@ def fit_model(train: DataFrame, roles: Roles, name: str, settings: dict | None =
     return PipelineModel(stages=[*prep.stages, clf])
 
 
-def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
-    """keep columns plus score_1 (probability of retained, 4 places, NULL without one) and label."""
+def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = KEY,
+            places: int | None = 4) -> DataFrame:
+    """keep columns plus score_1 (probability of retained, NULL without one) and label.
+
+    The probability is rounded to ``places``, or left as it is for None.
+    """
     out = model.transform(df)
     if "p_retained" in out.columns:
         p1 = F.col("p_retained")
@@ -269,7 +274,8 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = KEY) -> D
         label = F.when(p1.isNotNull(), (p1 > 0.5).cast("int")).otherwise(F.col("prediction").cast("int"))
     else:
         label = (p1 > 0.5).cast("int")
-    return out.select(*keep, F.bround(p1, 4).alias("score_1"), label.alias("label"))
+    score = p1 if places is None else F.bround(p1, places)
+    return out.select(*keep, score.alias("score_1"), label.alias("label"))
 
 
 def fold_metrics(preds: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -295,13 +301,27 @@ def fold_metrics(preds: DataFrame, by: Sequence[str]) -> DataFrame:
 
 METRICS = ["accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc"]
 
-# Prepared (and balanced) training rows per fold, shared by every candidate and search draw.
+#: Rows in one partition of a fold. Fitting reads a fold dozens of times, so it must
+#: not be cut finer than its size calls for.
+FOLD_PARTITION_ROWS = 50_000
+#: Fits running at a time.
+FITS_AT_ONCE = 8
+
+# Prepared (and balanced) rows of each fold, shared by every candidate and search draw.
 _PREPARED: dict[tuple, tuple] = {}
 
 
-def prepared_fold(folds: DataFrame, f: int, roles: Roles,
-                  balance: Callable[[DataFrame], DataFrame] | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Preparation fitted on the other folds and their prepared rows, checkpointed once."""
+def _compact(df: DataFrame, rows: int) -> DataFrame:
+    return df.coalesce(max(1, -(-rows // FOLD_PARTITION_ROWS))).checkpoint(eager=True)
+
+
+def prepared_fold(folds: DataFrame, f: int, roles: Roles, rows: int,
+                  balance: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Prepared rows of all other folds, for fitting, and of fold ``f``, held out.
+
+    The preparation is fitted on the other folds alone. ``rows`` is the number of
+    rows in all folds.
+    """
     key = (id(folds), f, roles, id(balance) if balance else None)
     if key not in _PREPARED:
         train = folds.filter(F.col("fold") != f)
@@ -309,73 +329,87 @@ def prepared_fold(folds: DataFrame, f: int, roles: Roles,
         data = prep.transform(train).select("features", F.col(TARGET).cast("double").alias(TARGET))
         if balance is not None:
             data = balance(data)
-        _PREPARED[key] = (prep, data.checkpoint(eager=True), folds, balance)
-    prep, data, _, _ = _PREPARED[key]
-    return prep, data
+        held_out = prep.transform(folds.filter(F.col("fold") == f)).select(*KEY, TARGET, "features")
+        _PREPARED[key] = (_compact(data, rows), _compact(held_out, rows), folds, balance)
+    data, held_out, _, _ = _PREPARED[key]
+    return data, held_out
+
+
+def evaluate_settings(folds: DataFrame, roles: Roles, settings: Sequence[tuple[str, dict | None]],
+                      balance: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Held-out metrics for each classifier with its settings (column ``number``) and fold.
+
+    All fits share one pool, and the metrics of all are computed in one job.
+    """
+    sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
+    rows = sum(sizes.values())
+
+    def run(job: tuple[int, int]) -> DataFrame:
+        number, f = job
+        data, held_out = prepared_fold(folds, f, roles, rows, balance)
+        model = PipelineModel(stages=[make_classifier(*settings[number]).fit(data)])
+        return predict(model, held_out, [*KEY, TARGET], places=None).select(
+            F.lit(number).alias("number"), F.lit(f).alias("fold"), TARGET, "score_1", "label").checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        list(pool.map(lambda f: prepared_fold(folds, f, roles, rows, balance), sorted(sizes)))
+        parts = list(pool.map(run, [(n, f) for n in range(len(settings)) for f in sorted(sizes)]))
+    predictions = functools.reduce(DataFrame.unionByName, parts).coalesce(
+        max(FITS_AT_ONCE, len(settings) * rows // FOLD_PARTITION_ROWS))
+    return fold_metrics(predictions, ["number", "fold"]).checkpoint(eager=True)
+
+
+def mean_metrics(folds: DataFrame, roles: Roles, settings: Sequence[tuple[str, dict | None]],
+                 balance: Callable[[DataFrame], DataFrame] | None = None) -> list:
+    """Each classifier's metrics averaged over the folds, in the order of ``settings``."""
+    per = evaluate_settings(folds, roles, settings, balance)
+    return per.groupBy("number").agg(*[F.avg(c).alias(c) for c in METRICS]).orderBy("number").collect()
 
 
 def cross_validate(folds: DataFrame, roles: Roles, name: str, settings: dict | None = None,
-                   balance: Callable[[DataFrame], DataFrame] | None = None,
-                   workers: int = 4) -> DataFrame:
+                   balance: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per-fold held-out metrics, then 'mean' and 'std' (population) rows."""
-    ks = sorted(r[0] for r in folds.select("fold").distinct().collect())
-
-    def run(f):
-        prep, data = prepared_fold(folds, f, roles, balance)
-        model = PipelineModel(stages=[*prep.stages, make_classifier(name, settings).fit(data)])
-        held_out = predict(model, folds.filter(F.col("fold") == f), [*KEY, TARGET])
-        # Materialise the small prediction frame so the union below stays a shallow plan.
-        return held_out.withColumn("fold", F.lit(f)).checkpoint(eager=True)
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        parts = list(pool.map(run, ks))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
-    per = fold_metrics(preds, ["fold"]).persist()
+    per = evaluate_settings(folds, roles, [(name, settings)], balance)
     summary = per.agg(*[F.avg(c).alias(c) for c in METRICS]).withColumn("fold", F.lit("mean"))
     spread = per.agg(*[F.stddev_pop(c).alias(c) for c in METRICS]).withColumn("fold", F.lit("std"))
-    rows = (per.withColumn("fold", F.col("fold").cast("string"))
+    return (per.withColumn("fold", F.col("fold").cast("string"))
             .select("fold", *METRICS).unionByName(summary.select("fold", *METRICS))
             .unionByName(spread.select("fold", *METRICS)))
-    result = rows.checkpoint(eager=True)
-    per.unpersist()
-    return result
 
 
 def compare_models(folds: DataFrame, roles: Roles, names: Sequence[str] | None = None,
                    balance: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Leaderboard of mean fold metrics, ranked by accuracy (ties by name)."""
     names = list(names or CANDIDATES)
-    spark = folds.sparkSession
-    rows = []
-    for name in names:
-        mean = cross_validate(folds, roles, name, None, balance).filter(F.col("fold") == "mean").first()
-        rows.append((name, *[mean[c] for c in METRICS]))
-    board = spark.createDataFrame(rows, "model string, " + ", ".join(f"{c} double" for c in METRICS))
+    means = mean_metrics(folds, roles, [(name, None) for name in names], balance)
+    rows = [(names[m["number"]], *[m[c] for c in METRICS]) for m in means]
+    board = folds.sparkSession.createDataFrame(rows, "model string, " + ", ".join(f"{c} double" for c in METRICS))
     w = Window.orderBy(F.desc_nulls_last("accuracy"), F.asc("model"))
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def best_with_probability(board: DataFrame) -> str:
+    """The highest-ranked model that gives probabilities, and so can score students."""
+    return board.filter(F.col("auc").isNotNull()).orderBy("rank").first()["model"]
+
+
 def draw_settings(name: str, draws: int, seed: int) -> list[dict]:
-    """``draws`` distinct settings sampled from the model's grid (all of it if smaller)."""
+    """``draws`` settings sampled from the model's grid, distinct unless the grid is smaller."""
     grid = CANDIDATES[name].grid
     keys = sorted(grid)
     combos = [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])] or [{}]
     if len(combos) <= draws:
-        return combos
+        return [combos[i % len(combos)] for i in range(draws)]
     return random.Random(seed).sample(combos, draws)
 
 
 def tune_model(folds: DataFrame, roles: Roles, name: str, draws: int = 10, seed: int = 1,
                balance: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Random search: one row per draw with its mean fold accuracy and AUC; best marked chosen."""
-    spark = folds.sparkSession
-    rows = []
-    for i, settings in enumerate(draw_settings(name, draws, seed)):
-        mean = cross_validate(folds, roles, name, settings, balance).filter(F.col("fold") == "mean").first()
-        rows.append((i, json.dumps(settings, sort_keys=True), mean["accuracy"], mean["auc"]))
-    table = spark.createDataFrame(rows, "draw int, settings string, accuracy double, auc double")
+    drawn = draw_settings(name, draws, seed)
+    means = mean_metrics(folds, roles, [(name, settings) for settings in drawn], balance)
+    rows = [(m["number"], json.dumps(drawn[m["number"]], sort_keys=True), m["accuracy"], m["auc"]) for m in means]
+    table = folds.sparkSession.createDataFrame(rows, "draw int, settings string, accuracy double, auc double")
     w = Window.orderBy(F.desc_nulls_last("accuracy"), F.asc("draw"))
     return (table.withColumn("chosen", (F.row_number().over(w) == 1).cast("int"))
             .orderBy("draw"))

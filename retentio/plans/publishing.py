@@ -86,7 +86,7 @@ def publish_term(spark: SparkSession, location: str, term: str = DEFAULT_TERM,
     day = snapshots.write_snapshot(tiered, snapshot_path, run_date, overwrite=True)
     frozen = snapshots.read_snapshot(spark, snapshot_path,
                                      with_snapshot_date(tiered.schema), day)
-    published.publish_scores(_published_rows(frozen), target)
+    published.publish_scores(_published_rows(frozen), target, term)
     return published.read_published(spark, target, PUBLISHED, term)
 
 

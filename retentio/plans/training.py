@@ -3,13 +3,14 @@
 The spring model trains on the three springs before the current one, with test
 scores scaled over all four terms. Its search (leaderboard, then a random
 search over the best model's grid) is run once per session and location; the
-jobs that need the chosen model reuse it.
+jobs that need the chosen model reuse it. The leaderboard alone needs no search.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -107,28 +108,34 @@ def cross_validate(spark: SparkSession, location: str, model: str = "logistic_re
 
 def compare_models(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """Leaderboard of the candidate classifiers by cross-validated accuracy."""
-    return _search(spark, location, k)["board"]
+    return _leaderboard(spark, location, k)["board"]
 
 
 def tune_model(spark: SparkSession, location: str, draws: int = 10, seed: int = SEED) -> DataFrame:
-    """Random search over the best candidate's settings."""
+    """Random search over the settings of the best candidate that gives probabilities."""
     return _search(spark, location, 10, draws, seed)["tuning"]
 
 
+def _leaderboard(spark: SparkSession, location: str, k: int = 10) -> dict:
+    key = ("leaderboard", location, k)
+    if key not in _TRAINED:
+        rows = _spring_rows(spark, location)
+        train, holdout = split(rows)
+        folds = folds_of(train, k).checkpoint(eager=True)
+        roles = md.spring_roles(rows.columns)
+        _TRAINED[key] = {"rows": rows, "train": train, "holdout": holdout, "folds": folds, "roles": roles,
+                         "board": md.compare_models(folds, roles).checkpoint(eager=True)}
+    return _TRAINED[key]
+
+
 def _search(spark: SparkSession, location: str, k: int = 10, draws: int = 10, seed: int = SEED) -> dict:
-    key = ("spring", location, k, draws, seed)
-    if key in _TRAINED:
-        return _TRAINED[key]
-    rows = _spring_rows(spark, location)
-    train, holdout = split(rows)
-    folds = folds_of(train, k)
-    roles = md.spring_roles(rows.columns)
-    board = md.compare_models(folds, roles).checkpoint(eager=True)
-    best = board.filter(F.col("rank") == 1).first()["model"]
-    tuning = md.tune_model(folds, roles, best, draws, seed).checkpoint(eager=True)
-    chosen = json.loads(tuning.filter(F.col("chosen") == 1).first()["settings"])
-    _TRAINED[key] = {"rows": rows, "train": train, "holdout": holdout, "roles": roles, "board": board,
-                     "tuning": tuning, "model": best, "settings": chosen}
+    key = ("search", location, k, draws, seed)
+    if key not in _TRAINED:
+        found = _leaderboard(spark, location, k)
+        best = md.best_with_probability(found["board"])
+        tuning = md.tune_model(found["folds"], found["roles"], best, draws, seed).checkpoint(eager=True)
+        chosen = json.loads(tuning.filter(F.col("chosen") == 1).first()["settings"])
+        _TRAINED[key] = found | {"tuning": tuning, "model": best, "settings": chosen}
     return _TRAINED[key]
 
 
@@ -137,24 +144,22 @@ def model_store(spark: SparkSession) -> str:
 
 
 def save_model(model: PipelineModel, store: str, name: str, day: dt.date | None = None) -> str:
-    """Save under ``<store>/<name>-<date>``; an existing dated model is never overwritten."""
+    """Save under ``<store>/<name>-<date>-<run>``, a path of its own for every save."""
     day = day or dt.date.today()
-    path = f"{store.rstrip('/')}/{name}-{day.strftime('%Y%m%d')}"
+    path = f"{store.rstrip('/')}/{name}-{day.strftime('%Y%m%d')}-{uuid.uuid4().hex[:12]}"
     model.write().save(path)
     return path
 
 
 def spring_model(spark: SparkSession, location: str, store: str | None = None) -> dict:
-    """The chosen spring model refitted on all snapshot rows, saved once per session."""
-    found = _search(spark, location)
-    if "path" not in found:
+    """The chosen spring model refitted on all snapshot rows, saved once per session, location and store."""
+    store = store or model_store(spark)
+    key = ("model", location, store)
+    if key not in _TRAINED:
+        found = _search(spark, location)
         final = md.fit_model(found["rows"], found["roles"], found["model"], found["settings"])
-        store = store or model_store(spark)
-        path = f"{store.rstrip('/')}/spring-retention-{dt.date.today().strftime('%Y%m%d')}"
-        if not path_exists(spark, path):
-            final.write().save(path)
-        found.update(final=final, path=path)
-    return found
+        _TRAINED[key] = found | {"final": final, "path": save_model(final, store, "spring-retention")}
+    return _TRAINED[key]
 
 
 def train_risk_classifier(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
@@ -164,7 +169,7 @@ def train_risk_classifier(spark: SparkSession, location: str, store: str | None
     search next to the saved model.
     """
     store = store or model_store(spark)
-    snapshot = training_snapshot(spark, location, path=f"{store}/training-snapshots")
+    snapshot = training_snapshot(spark, location, path=f"{store}/training-snapshots-{uuid.uuid4().hex[:12]}")
     found = spring_model(spark, location, store)
     base = found["path"]
     if not path_exists(spark, f"{base}-profile"):
@@ -176,12 +181,18 @@ def train_risk_classifier(spark: SparkSession, location: str, store: str | None
     return md.predict(tuned, found["holdout"], [*KEY, "retained"]).select(*KEY, "retained", "score_1", "label")
 
 
-def current_rows(spark: SparkSession, location: str, term: str = DEFAULT_TERM) -> DataFrame:
-    """The current term's feature rows with test scores scaled over those rows."""
+def current_rows(spark: SparkSession, location: str, term: str = DEFAULT_TERM,
+                 without: DataFrame | None = None) -> DataFrame:
+    """The current term's feature rows with test scores scaled over those rows.
+
+    Students in ``without`` (column student_id) are left out before scaling.
+    """
     from retentio.plans.features import spring_spec
 
     feats = build_features(load_sources(spark, location), spring_spec(term))
     rows = feats.filter(F.col("start_term") == code_literal(term))
+    if without is not None:
+        rows = rows.join(without.select("student_id").distinct(), "student_id", "left_anti")
     return scaled_test_scores(rows)
 
 
@@ -255,14 +266,11 @@ def train_risk_classifier_fall(spark: SparkSession, location: str, store: str |
     roles = md.fall_roles(rows.columns)
     balance = smote_balancer(5, SEED)
     board = md.compare_models(folds, roles, FALL_CANDIDATES, balance)
-    best = board.filter(F.col("rank") == 1).first()["model"]
+    best = md.best_with_probability(board)
     tuning = md.tune_model(folds, roles, best, draws, SEED, balance)
     settings = json.loads(tuning.filter(F.col("chosen") == 1).first()["settings"])
     final = md.fit_model(rows, roles, best, settings, balance)
-    store = store or model_store(spark)
-    path = f"{store.rstrip('/')}/fall-retention-{dt.date.today().strftime('%Y%m%d')}"
-    if not path_exists(spark, path):
-        final.write().save(path)
+    save_model(final, store or model_store(spark), "fall-retention")
     tuned = md.fit_model(train, roles, best, settings, balance)
     return md.predict(tuned, holdout, [*KEY, "retained"]).select(*KEY, "retained", "score_1", "label")
 

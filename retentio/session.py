@@ -31,8 +31,8 @@ def build_session(master: str | None = None, app_name: str = "retentio",
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            # Local mode runs every task in the driver JVM.
-            builder = builder.config("spark.driver.memory", "16g")
+            # Local mode runs every task in the driver JVM; Python workers need the rest.
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
@@ -82,11 +82,6 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/retentio-{name}-{spark.sparkContext.applicationId}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few places that need a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Check a path through Hadoop's file system, so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -106,4 +101,4 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "shared_dir",
-           "path_exists", "list_dir", "local_path"]
+           "path_exists", "list_dir"]
