@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from retentio.functions.bins import edges_array, right_closed_bin
 from retentio.operators import ranking, sampling
 from retentio.operators.evaluation import brier_skill, roc_auc
 from retentio.operators.scaling import scaled_test_scores
-from retentio.operators.smote import smote
+from retentio.operators.smote import nearest, smote
 from retentio.operators.tiers import assign_tiers, tier_policy
 from retentio.operators.timeline import prior_term_gpa, retention_label
 from retentio.plans import reports
@@ -120,6 +121,29 @@ def test_smote_balances_with_minority_interpolation(spark):
     assert xs[0].between(0, 19).all() and (xs[1] == 3.0).all()
 
 
+def test_nearest_rows_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    spread = np.column_stack([rng.normal(0, 40, 900), rng.gamma(1, 8, 900), rng.random(900) * 4,
+                              rng.integers(0, 2, (900, 4))]).round(1)
+    # Copies, a far-off row and a crowd of equal rows.
+    points = np.vstack([spread, spread[:60], [[9000.0, -500.0, 0, 0, 0, 0, 0]], np.repeat(spread[:1], 30, axis=0)])
+    df = spark.createDataFrame([(p.tolist(),) for p in points], "point array<double>")
+    got = nearest(df, 5).collect()
+    assert len(got) == len(np.unique(points, axis=0))
+    for row in got:
+        best = np.sort(np.sqrt(((points - row.point) ** 2).sum(axis=1)))[1:6]
+        near = np.sqrt(((np.array(row.near) - row.point) ** 2).sum(axis=1))
+        assert np.allclose(near, best)
+
+
+def test_nearest_rows_of_one_or_two(spark):
+    one = spark.createDataFrame([([1.0, 2.0],)], "point array<double>")
+    assert [r.near for r in nearest(one, 5).collect()] == [[]]
+    two = one.union(spark.createDataFrame([([4.0, 2.0],)], "point array<double>"))
+    assert {tuple(r.point): r.near for r in nearest(two, 5).collect()} == {
+        (1.0, 2.0): [[4.0, 2.0]], (4.0, 2.0): [[1.0, 2.0]]}
+
+
 def test_streams_equal_batch_after_restart(spark, data_dir):
     location = f"{data_dir}/sf0.001"
     staged = tempfile.mkdtemp(prefix="retentio-stream-")
