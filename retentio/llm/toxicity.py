@@ -40,7 +40,8 @@ SIGNS = str.maketrans("013457@$!|", "oieastasii")
 #: Cyrillic and Greek letters that look like Latin ones; i and l become one letter, as 1 stands for both.
 LOOK_ALIKES = str.maketrans("авеікмнорстухѕјαβεικνορτυχl", "abeikmhopctyxsjabeikvoptuxi")
 INVISIBLE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
-SIGNED_WORD = re.compile(r"[\w@$!|]*[\d@$!|][\w@$!|]*")
+#: A word with a digit or sign, matched from its start only, so that long words take linear time.
+SIGNED_WORD = re.compile(r"(?<![\w@$!|])[^\W\d]*+[\d@$!|][\w@$!|]*")
 BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 LETTER = re.compile(r"[^\W\d_]")
 

@@ -180,6 +180,12 @@ def test_secrets_behind_layers_map_back():
     assert secrets.secret_spans("") == []
 
 
+def test_folding_spells_out_signs_and_takes_very_long_words():
+    assert toxicity.fold("A l0ser, 42 m0r0n!") == toxicity.fold("a loser moron")
+    long_word = "a" * 300_000  # Made up: a text without any space.
+    assert toxicity.fold(long_word) == f" {long_word} "
+
+
 def test_toxicity_is_learned_and_folded(spark):
     # Made-up texts and labels.
     rows = [(i, f"you are a 1D10T and a zorbling {i}" if i % 3 == 0 else prose(i, 20)) for i in range(150)]
