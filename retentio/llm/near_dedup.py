@@ -7,10 +7,12 @@ Candidates are compared shingle by shingle, and links between texts of
 sufficient similarity are joined to classes.
 
 Equal multisets are one node from the start, so copies cost nothing further.
-Within a band's bucket every node is compared with one leader rather than with
-all others. In the first round a node meets the leader that most of its buckets
-share. Buckets that still hold several classes then elect leaders of their own,
-and every node meets those of all its buckets.
+Within a band's bucket every node is first compared with one leader rather than
+with all others: the leader that most of its buckets share, then the leaders of
+all its buckets. That joins most of every class. What is left are buckets that
+still hold several classes. Their nodes are compared wherever they share one of
+their rarest shingles, as all texts of sufficient similarity do, so no link is lost
+and unlike members of a large bucket never meet.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ SIMILARITY = 0.8
 #: Two documents of similarity 0.8 agree in one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
-#: Rounds of comparisons. A node meets up to ``BANDS`` leaders in each but the first, so that it
-#: is missed with a probability below 1e-5 if a quarter of the texts in its buckets are similar to it.
-ROUNDS = 3
+#: Counters of how often shingles occur. Shingles that share one count as more frequent than they
+#: are, which costs comparisons but no links.
+COUNTERS = 1 << 20
 #: Text hashed at once, in bytes.
 CHUNK = 1 << 21
 
@@ -239,37 +241,114 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the texts fall to each of ``COUNTERS`` counters."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                np.add.at(counts, np.frombuffer(shingles, dtype="<u4") % COUNTERS, 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "count": counts[used]})
+
+    rows = (texts.select("shingles").mapInPandas(counted, "counter long, count long")
+            .groupBy("counter").agg(F.sum("count").alias("count")).toPandas())
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[rows["counter"]] = rows["count"]
+    return counts
+
+
+def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """node, class, size, place (from 0) and shingle: the rarest shingles of each text, rarest first.
+
+    A text of n shingles shares at least ``threshold`` * n of them with any text
+    that is similar enough, so one of the others and one more are enough to meet it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes, rare = [], []
+            for shingles in batch["shingles"]:
+                elements = np.frombuffer(shingles, dtype="<u4")
+                order = np.lexsort((elements, shared.value[elements % COUNTERS]))
+                sizes.append(len(elements))
+                rare.append(elements[order[:len(elements) - math.ceil(threshold * len(elements) - 1e-6) + 1]].astype("i8"))
+            yield pd.DataFrame({"node": batch["node"], "class": batch["class"], "size": sizes, "rare": rare})
+
+    return (texts.select("node", "class", "shingles")
+            .mapInPandas(listed, "node long, class long, size long, rare array<long>")
+            .select("node", "class", "size", F.posexplode("rare").alias("place", "shingle")))
+
+
+def unlinked_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """node and leader: every pair of texts of different classes that may be similar enough.
+
+    The first shingle that two texts share, in order of rarity, bounds how many they
+    can share at all. For each shingle only texts outside its largest class look for
+    partners, so members of one class do not meet.
+    """
+    rare = written(rare_shingles(texts, threshold), "near-rare")
+    held = rare.groupBy("shingle", "class").agg(F.count("*").alias("texts"))
+    largest = written(held.groupBy("shingle").agg(F.max(F.struct("texts", "class")).alias("most"),
+                                                  F.count("*").alias("classes"))
+                      .filter("classes > 1").select("shingle", F.col("most.class").alias("largest")), "near-largest")
+    mixed = written(rare.join(largest, "shingle"), "near-mixed")
+    outside = mixed.filter("class != largest").select(
+        "shingle", F.col("node").alias("leader"), F.col("class").alias("leader_class"),
+        F.col("size").alias("leader_size"), F.col("place").alias("leader_place"))
+    needed = (F.col("size") + F.col("leader_size")) * (threshold / (1 + threshold)) - 1e-6
+    return (mixed.join(outside, "shingle")
+            .filter((F.col("class") != F.col("leader_class"))
+                    & ((F.col("class") == F.col("largest")) | (F.col("node") < F.col("leader")))
+                    & (F.col("size") - F.col("place") >= needed)
+                    & (F.col("leader_size") - F.col("leader_place") >= needed))
+            .select("node", "leader").distinct())
+
+
+def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of nodes (node, leader) whose texts are similar enough."""
+    similarity = F.pandas_udf(similarities, "double")
+    return written(
+        pairs.join(texts, "node").withColumnRenamed("shingles", "own")
+        .join(texts.select(F.col("node").alias("leader"), "shingles"), "leader")
+        .filter(similarity("own", "shingles") >= threshold).select("node", "leader"), "near-links")
+
+
 def link(docs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """node and class for every node that is similar enough to another."""
+    """node and class for every node that shares a bucket with another."""
     buckets = signed.filter("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
     shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .filter("low != high").select("bucket"))
     crowded = written(buckets.join(written(shared, "near-buckets"), "bucket").distinct(), "near-members")
-    texts = written(shingles_of(docs, crowded.select("node").distinct()), "near-shingles")
-    classes = crowded.select("node", F.col("node").alias("class")).distinct()
-    similarity = F.pandas_udf(similarities, "double")
-    links = None
-    for turn in range(ROUNDS):
+    nodes = written(crowded.select("node").distinct(), "near-nodes")
+    texts = written(shingles_of(docs, nodes), "near-shingles")
+
+    def classed(links: DataFrame) -> DataFrame:
+        return written(nodes.join(components(links), "node", "left")
+                       .select("node", F.coalesce("class", "node").alias("class")), "near-classes")
+
+    def led(classes: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several classes, with class and the bucket's leader."""
         members = crowded.join(classes, "node")
-        # One order for all buckets at first, then another in every bucket.
-        order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
         leaders = (members.groupBy("bucket")
-                   .agg(F.min(F.struct(order.alias("order"), "node", "class")).alias("leader"),
+                   .agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node", "class")).alias("leader"),
                         F.min("class").alias("low"), F.max("class").alias("high"))
                    .filter("low != high").select("bucket", "leader"))
-        pairs = (members.join(written(leaders, "near-leaders"), "bucket")
-                 .filter(F.col("class") != F.col("leader.class")))
-        if turn == 0:
-            pairs = pairs.groupBy("node").agg(F.min("leader").alias("leader"))
-        pairs = pairs.select("node", F.col("leader.node").alias("leader")).distinct()
-        found = written(
-            pairs.join(texts, "node").withColumnRenamed("shingles", "own")
-            .join(texts.select(F.col("node").alias("leader"), "shingles"), "leader")
-            .filter(similarity("own", "shingles") >= threshold).select("node", "leader"), "near-links")
-        links = found if links is None else links.union(found)
-        classes = written(crowded.select("node").distinct().join(components(links), "node", "left")
-                          .select("node", F.coalesce("class", "node").alias("class")), "near-classes")
-    return classes
+        return members.join(written(leaders, "near-leaders"), "bucket")
+
+    def apart(members: DataFrame) -> DataFrame:
+        return members.filter(F.col("class") != F.col("leader.class"))
+
+    first = (apart(led(nodes.withColumn("class", F.col("node"))))
+             .groupBy("node").agg(F.min("leader").alias("leader")).select("node", F.col("leader.node").alias("leader")))
+    links = similar(first, texts, threshold)
+    second = apart(led(classed(links))).select("node", F.col("leader.node").alias("leader")).distinct()
+    links = links.union(similar(second, texts, threshold))
+    classes = classed(links)
+    unsettled = led(classes).select("node", "class").distinct()
+    left = written(texts.join(unsettled, "node"), "near-unsettled")
+    return classed(links.union(similar(unlinked_pairs(left, threshold), texts, threshold)))
 
 
 def near_copies(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
