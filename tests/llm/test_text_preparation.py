@@ -116,15 +116,38 @@ def test_near_copies_share_a_class(odd_docs, no_docs):
     assert near_dedup.near_copies(no_docs).count() == 0
 
 
+def bag(text: str) -> Counter:
+    """The five-word shingles of a text."""
+    words = text.split()
+    return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+
+def test_near_copies_of_one_text_are_linked_as_by_brute_force(spark):
+    """Edited copies of one text, most of them less similar to each other than the threshold."""
+    rng, base = random.Random(5), prose(4, 200).split()
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for place in rng.sample(range(200), rng.randrange(2, 9)):
+            words[place] = f"edit{i}x{place}"
+        texts.append(" ".join(words))
+    bags, classes = [bag(t) for t in texts], list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total():
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    assert 5 < len(set(classes)) < 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_copies(docs).collect()}
+    assert found == dict(enumerate(classes))
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = random.Random(2)
     first = [prose(i, 120) + " again and again" * rng.randrange(30) for i in range(60)]
     second = [t.replace("stone", "brick", 4) for t in first]
 
-    def bag(text: str) -> Counter:
-        words = text.split()
-        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
-
     hashes, owner, occurrence = near_dedup.shingles(first + second)
     last = np.append(occurrence[1:] == 0, True)
     slots = near_dedup.signatures(hashes[last], owner[last], occurrence[last] + 1, 120)
