@@ -8,8 +8,7 @@ sufficient similarity are joined to classes.
 
 Equal multisets are one node from the start, so copies cost nothing further.
 Within a band's bucket every node is first compared with one leader rather than
-with all others: the leader that most of its buckets share, then the leaders of
-all its buckets. That joins most of every class. What is left are buckets that
+with all others. That joins most of every class. What is left are buckets that
 still hold several classes. Their nodes are compared wherever they share one of
 their rarest shingles, as all texts of sufficient similarity do, so no link is lost
 and unlike members of a large bucket never meet.
@@ -337,16 +336,9 @@ def link(docs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
                    .filter("low != high").select("bucket", "leader"))
         return members.join(written(leaders, "near-leaders"), "bucket")
 
-    def apart(members: DataFrame) -> DataFrame:
-        return members.filter(F.col("class") != F.col("leader.class"))
-
-    first = (apart(led(nodes.withColumn("class", F.col("node"))))
-             .groupBy("node").agg(F.min("leader").alias("leader")).select("node", F.col("leader.node").alias("leader")))
-    links = similar(first, texts, threshold)
-    second = apart(led(classed(links))).select("node", F.col("leader.node").alias("leader")).distinct()
-    links = links.union(similar(second, texts, threshold))
-    classes = classed(links)
-    unsettled = led(classes).select("node", "class").distinct()
+    met = led(nodes.withColumn("class", F.col("node"))).filter(F.col("class") != F.col("leader.class"))
+    links = similar(met.select("node", F.col("leader.node").alias("leader")).distinct(), texts, threshold)
+    unsettled = led(classed(links)).select("node", "class").distinct()
     left = written(texts.join(unsettled, "node"), "near-unsettled")
     return classed(links.union(similar(unlinked_pairs(left, threshold), texts, threshold)))
 
