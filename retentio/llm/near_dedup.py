@@ -34,7 +34,7 @@ BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Counters of how often shingles occur. Shingles that share one count as more frequent than they
 #: are, which costs comparisons but no links.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 #: Text hashed at once, in bytes.
 CHUNK = 1 << 21
 
