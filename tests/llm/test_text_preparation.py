@@ -228,3 +228,16 @@ def test_base_score_counts_training_words(odd_docs, no_docs):
         want = sum(math.log10((counts[w] + 1) / total) for w in texts[r.doc_id])
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.score < 0
     assert language_model.score(no_docs).count() == 0
+
+
+def test_every_training_text_teaches_the_attention_model_once(spark, monkeypatch):
+    taught, teach = [], language_model.teach
+
+    def noted(texts, *rest):
+        taught.extend(r.doc_id for r in texts.collect())
+        return teach(texts, *rest)
+
+    monkeypatch.setattr(language_model, "teach", noted)
+    docs = spark.createDataFrame([(i, prose(i, 20)) for i in range(60)], "doc_id long, text string")
+    held_out = {r.doc_id for r in language_model.score(docs).collect() if r.held_out}
+    assert sorted(taught) == [i for i in range(60) if i not in held_out]
