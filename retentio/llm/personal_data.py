@@ -2,8 +2,8 @@
 
 Patterns find what is written in the usual form. A linear-chain conditional
 random field over the shapes of words finds what is written otherwise, such as a
-phone number without its plus sign. It is trained on a small labelled table when
-the job starts and decodes the lines that hold a digit or an at sign.
+phone number without its plus sign or an address with its at sign spelled out. It
+is trained on a small labelled table when the job starts and decodes every line.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
-DIGIT_OR_AT = re.compile(r"[0-9@]")
 
 #: Made-up examples. Braces hold personal data with its kind; each # stands for any digit.
 EXAMPLES = (
@@ -51,7 +50,12 @@ EXAMPLES = (
     "from ##:## to ##:##", "20##-##-## was a day", "chapter # and chapter ##", "about #### words", "licence version #.#",
     "a total of ### ### inhabitants", "see @someone for more", "item ####-## in stock", "scores of # : # and # : #",
     "the code is ######", "in 19## and 20## alike", "isbn ###-#-####-####-#", "id ##########", "width ###px and height ##px",
-    "plain words with no number at all", "Version #.# Build ####", "section #.#.#.# applies", "sum ####.##",
+    "Then it rained. Nobody came. Nobody. Nobody. Gone, all gone.", "He left; she stayed, and so on. Why? Because!",
+    "well,$$$ then%%% the&&& old*** mill,$$$ was### sold.%%% Then,&&& nothing*** more,###", "stars*** and%%% more$$$ signs&&& here###",
+    "Là-bas, où était-il ? Été. Été. Là. À la mer.", "Über Öl. Nein. Doch. Größe, Maß, und Straße.", "¿Qué? Mañana, señor. Así. Así.",
+    "write to me, mail it, ask them first", "contact us for help", "send it to them today", "call me or ring at six", "her phone is new",
+    "the host is down, from home at night", "a card came in", "look (at) this, a[i] or f(x) and/or e.g. (that)", "see www.example.org or read.me",
+    "HELLO!! GO ON!! YOU!! ALL OF YOU!! NOW!! ÉTÉ!! ÜBEN!!", "NO. NEVER, SHE SAID.", "plain words with no number at all", "Version #.# Build ####", "section #.#.#.# applies", "sum ####.##",
 )
 #: Times that each example is filled with other digits.
 FILLINGS = 6
@@ -59,6 +63,8 @@ MARKED = re.compile(r"\{(\w+):([^}]*)\}")
 WORD = re.compile(r"\S+")
 LABELS = ("", *KINDS)
 HASHED = 1 << 14
+#: Words decoded at once, or those of one line if it has more.
+WORDS_AT_ONCE = 200_000
 
 
 @lru_cache(maxsize=100_000)
@@ -191,32 +197,53 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def word_scores(lines: list[list[str]], weights: np.ndarray) -> np.ndarray:
+    """Label scores of every word of the lines, which are laid end to end."""
+    words = [""]
+    for line in lines:
+        words += line
+        words.append("")
+    number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    # A word adds to its own scores and to those of the words after and before it.
+    known = np.array([shape_features(word) for word in number]).reshape(-1, 3, 4)
+    parts = weights[known].sum(axis=2)
+    at = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
+    scores = parts[at[1:-1], 0] + parts[at[:-2], 1] + parts[at[2:], 2]
+    return scores[at[1:-1] != number[""]]
+
+
 def guessed_spans(texts: list[str], weights: np.ndarray, moves: np.ndarray) -> list[list[Span]]:
     """What the field labels in each text: runs of words with one label within a line."""
-    lines = []
-    for number, text in enumerate(texts):
-        if DIGIT_OR_AT.search(text):
-            at = 0
-            for line in text.split("\n"):
-                if DIGIT_OR_AT.search(line):
-                    words = [(m[0], at + m.start(), at + m.end()) for m in WORD.finditer(line)]
-                    lines.append((number, words))
-                at += len(line) + 1
     found: list[list[Span]] = [[] for _ in texts]
-    if not lines:
-        return found
-    scores = np.concatenate([weights[line_features([w for w, _, _ in words])].sum(axis=1) for _, words in lines])
-    labels = viterbi(scores, np.array([len(words) for _, words in lines]), moves)
-    at = 0
-    for number, words in lines:
-        before = 0
-        for (_, start, end), label in zip(words, labels[at:at + len(words)].tolist(), strict=True):
-            if label and label == before:
-                found[number][-1] = (found[number][-1][0], found[number][-1][1], end)
-            elif label:
-                found[number].append((GUESSED[LABELS[label]], start, end))
-            before = label
-        at += len(words)
+    places, lines, size = [], [], 0
+
+    def decode() -> None:
+        lengths = np.array([len(words) for words in lines])
+        labels = viterbi(word_scores(lines, weights), lengths, moves)
+        starts = np.cumsum(lengths) - lengths
+        for i in np.flatnonzero(np.add.reduceat(labels != 0, starts, dtype=np.int64)):
+            (number, at, line), before = places[i], 0
+            for m, label in zip(WORD.finditer(line), labels[starts[i]:starts[i] + lengths[i]].tolist(), strict=True):
+                if label and label == before:
+                    found[number][-1] = (*found[number][-1][:2], at + m.end())
+                elif label:
+                    found[number].append((GUESSED[LABELS[label]], at + m.start(), at + m.end()))
+                before = label
+
+    for number, text in enumerate(texts):
+        at = 0
+        for line in text.split("\n"):
+            words = line.split()
+            if words:
+                places.append((number, at, line))
+                lines.append(words)
+                size += len(words)
+            at += len(line) + 1
+            if size >= WORDS_AT_ONCE:
+                decode()
+                places, lines, size = [], [], 0
+    if lines:
+        decode()
     return found
 
 
@@ -237,8 +264,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 texts = batch["text"][at:at + 500].tolist()
                 for text, guessed in zip(texts, guessed_spans(texts, *field.value), strict=True):
                     sure = pattern_spans(text)
-                    more = [g for g in guessed if DIGIT_OR_AT.search(text, g[1], g[2])
-                            and all(g[2] <= s[1] or g[1] >= s[2] for s in sure)]
+                    more = [g for g in guessed if all(g[2] <= s[1] or g[1] >= s[2] for s in sure)]
                     spans.append([dict(zip(("kind", "start", "end"), s, strict=True))
                                   for s in in_order(sure + more, KINDS)])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})

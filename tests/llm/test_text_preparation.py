@@ -110,6 +110,16 @@ def test_field_finds_a_phone_number_in_another_form(spark):
     assert spans == {1: ["phone_like"], 2: []}
 
 
+def test_field_finds_addresses_without_digit_or_at_sign(spark):
+    # Made-up addresses.
+    forms = ["jo.lee(at)mail.example", "info[at]example.org", "office(at)example.net"]
+    rows = [*enumerate(f"{prose(6, 9)}\nplease write to {form} today" for form in forms), (3, " ".join(WORDS))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, rows[r.doc_id][1][s.start:s.end]) for s in r.spans]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: [("email_like", form)] for i, form in enumerate(forms)} | {3: []}
+
+
 def test_near_copies_share_a_class(odd_docs, no_docs):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_copies(odd_docs).collect()}
     assert classes == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10, 11: 10}
