@@ -16,6 +16,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -150,17 +151,24 @@ def secret_spans(text: str) -> list[Span]:
     """Credentials in ``text`` and in every layer below it."""
     found = set(scan(text))
     plain = {kind: {(s, e) for k, s, e in found if k == kind} for kind in KINDS}
-    work, seen = [Layer(text, [(0, 0, len(text), True)])], {text}
+    # A layer is done with before the next is decoded. The same text elsewhere in the document is another layer.
+    work, seen = [layers_in(Layer(text, [(0, 0, len(text), True)]))], set()
     while work:
-        for layer in layers_in(work.pop()):
-            if layer.text in seen:
-                continue
-            seen.add(layer.text)
-            work.append(layer)
-            for kind, start, end in scan(layer.text):
-                where = layer.origin(start, end)
-                if where not in plain[kind]:
-                    found.add((DECODED[kind], *where))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        key = (blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), layer.origin(0, len(layer.text)))
+        if key in seen:
+            continue
+        seen.add(key)
+        work.append(layers_in(layer))
+        for kind, start, end in scan(layer.text):
+            where = layer.origin(start, end)
+            if where not in plain[kind]:
+                found.add((DECODED[kind], *where))
     return in_order(found, KINDS)
 
 

@@ -213,6 +213,18 @@ def test_secrets_behind_layers_map_back():
     assert secrets.secret_spans("") == []
 
 
+def encoded(data: bytes) -> str:
+    return base64.b64encode(data).decode()
+
+
+def test_secrets_are_found_at_every_place_of_the_same_layer():
+    inner = b"password=hunter22x"  # Made-up credential.
+    blocks = [encoded(inner), encoded(inner), encoded(gzip.compress(inner))]
+    text = " and ".join(blocks)
+    starts = [0, len(blocks[0]) + 5, 2 * len(blocks[0]) + 10]
+    assert secrets.secret_spans(text) == [("decoded_assign", s, s + len(b)) for s, b in zip(starts, blocks, strict=True)]
+
+
 def test_folding_spells_out_signs_and_takes_very_long_words():
     assert toxicity.fold("A l0ser, 42 m0r0n!") == toxicity.fold("a loser moron")
     long_word = "a" * 300_000  # Made up: a text without any space.
