@@ -15,8 +15,11 @@ import lzma
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +41,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
-#: Compressed data unpacks to at most so many bytes, as a few bytes can stand for gigabytes.
-MOST_UNPACKED = 1 << 24
+#: Compressed data is unpacked and scanned in parts of about so many bytes, as a few bytes can stand for gigabytes.
+UNPACKED_AT_ONCE = 1 << 22
+#: Text up to its last character that no credential, escape or base64 run can hold.
+WHOLE_FINDS = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=%\\"':\x20-]""")
+SPACES = re.compile(r"\x20{2,}")
 
 
 class Layer:
@@ -79,37 +85,93 @@ def unescape(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def unpack(data: bytes) -> bytes:
-    """``data`` decompressed, if it begins like a gzip, zlib, bzip2 or xz stream; else itself."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(wbits=47).decompress(data, MOST_UNPACKED)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MOST_UNPACKED)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, MOST_UNPACKED)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        pass
-    return data
-
-
-def decode_block(run: str) -> str | None:
-    """The text inside a base64 run, or None if it holds no text."""
+def opener(data: bytes):
+    """A decompressor for ``data`` if it begins like a gzip, zlib, bzip2 or xz stream."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        return zlib.decompressobj(wbits=47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def unpacked(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """What the compressed streams at the start of the data hold, as far as they are sound."""
+    data = b""
+    while True:
+        while len(data) < 6 and (more := next(parts, b"")):
+            data += more
+        stream = opener(data)
+        if stream is None:
+            return
+        while not stream.eof:
+            try:
+                out = stream.decompress(data, UNPACKED_AT_ONCE)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError):
+                return
+            data = getattr(stream, "unconsumed_tail", b"")
+            if out:
+                yield out
+            elif not data and not stream.eof:
+                data = next(parts, b"")
+                if not data:
+                    return
+        data = stream.unused_data
+
+
+def texts_in(parts: Iterator[bytes]) -> Iterator[str]:
+    """The data as text, long data in several texts that cut through nothing to be found.
+
+    Runs of spaces between such texts' words are shortened, which changes no finding.
+    """
+    decoder, held, size = getincrementaldecoder("utf-8")("replace"), [], 0
+    for part in parts:
+        text = decoder.decode(part)
+        size += len(text)
+        if size < UNPACKED_AT_ONCE:
+            held.append(text)
+            continue
+        text = SPACES.sub(" ", text)
+        whole = WHOLE_FINDS.match(text)
+        if whole:
+            yield "".join([*held, whole[0]])
+            held, text = [], text[whole.end():]
+        held.append(text)
+        size = sum(map(len, held))
+    yield "".join([*held, decoder.decode(b"", True)])
+
+
+def decode_block(run: str) -> Iterator[str]:
+    """The texts inside a base64 run: its data, and what that unpacks to until nothing is left to unpack."""
     run = run.rstrip("=").translate(URL_SAFE)
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
     except (binascii.Error, ValueError):
-        return None
-    for _ in range(8):
-        inner = unpack(data)
-        if inner == data:
-            break
-        data = inner
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+        return
+    yield from texts_in(iter([data]))
+    level, seen = partial(iter, [data]), {blake2b(data).digest()}
+    while True:
+        parts = unpacked(level())
+        first = list(islice(parts, 4))
+        if not first:
+            return
+        # Short data is kept, long data is unpacked once more for the level below.
+        rest = next(parts, None)
+        level = partial(iter, first) if rest is None else partial(lambda above: unpacked(above()), level)
+        digest = blake2b()
+
+        def noted(data: Iterator[bytes], digest=digest) -> Iterator[bytes]:
+            for part in data:
+                digest.update(part)
+                yield part
+
+        yield from texts_in(noted(chain(first, [rest] if rest else [], parts)))
+        if digest.digest() in seen:
+            return
+        seen.add(digest.digest())
+
+
+def is_plain(text: str) -> bool:
+    return "\ufffd" not in text and all(c.isprintable() or c in "\t\n\r" for c in text)
 
 
 def layers_in(layer: Layer) -> Iterator[Layer]:
@@ -142,9 +204,9 @@ def layers_in(layer: Layer) -> Iterator[Layer]:
             out.append(text[at:])
         yield Layer("".join(out), pieces)
     for m in BASE64.finditer(text):
-        inner = decode_block(m[0])
-        if inner is not None:
-            yield Layer(inner, [(0, *layer.origin(*m.span()), False)])
+        for inner in decode_block(m[0]):
+            if is_plain(inner):
+                yield Layer(inner, [(0, *layer.origin(*m.span()), False)])
 
 
 def secret_spans(text: str) -> list[Span]:

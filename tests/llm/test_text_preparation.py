@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import math
 import os
@@ -225,6 +226,17 @@ def test_secrets_are_found_at_every_place_of_the_same_layer():
     assert secrets.secret_spans(text) == [("decoded_assign", s, s + len(b)) for s, b in zip(starts, blocks, strict=True)]
 
 
+def test_secrets_deep_or_late_in_compressed_data_are_found():
+    inner = b"password=hunter22x"  # Made-up credential.
+    late = encoded(gzip.compress("é, ".encode() * 6_000_000 + inner))
+    deep, members = inner, encoded(gzip.compress(b"first, ") + gzip.compress(inner))
+    for _ in range(12):
+        deep = gzip.compress(deep)
+    spaced = encoded(bz2.compress(b"password" + b" " * 9_000_000 + b"=hunter22x"))
+    for block in (late, encoded(deep), members, spaced):
+        assert secrets.secret_spans(block) == [("decoded_assign", 0, len(block))]
+
+
 def test_folding_spells_out_signs_and_takes_very_long_words():
     assert toxicity.fold("A l0ser, 42 m0r0n!") == toxicity.fold("a loser moron")
     long_word = "a" * 300_000  # Made up: a text without any space.
