@@ -119,8 +119,9 @@ def unpacked(parts: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def texts_in(parts: Iterator[bytes]) -> Iterator[str]:
-    """The data as text, long data in several texts that cut through nothing to be found.
+    """The data as text, with a mark for what is not UTF-8.
 
+    Long data comes in several texts, none of which ends within anything to be found.
     Runs of spaces between such texts' words are shortened, which changes no finding.
     """
     decoder, held, size = getincrementaldecoder("utf-8")("replace"), [], 0
@@ -170,10 +171,6 @@ def decode_block(run: str) -> Iterator[str]:
         seen.add(digest.digest())
 
 
-def is_plain(text: str) -> bool:
-    return "\ufffd" not in text and all(c.isprintable() or c in "\t\n\r" for c in text)
-
-
 def layers_in(layer: Layer) -> Iterator[Layer]:
     """The layers one decoding below."""
     text, pieces, out, at, size = layer.text, [], [], 0, 0
@@ -205,8 +202,7 @@ def layers_in(layer: Layer) -> Iterator[Layer]:
         yield Layer("".join(out), pieces)
     for m in BASE64.finditer(text):
         for inner in decode_block(m[0]):
-            if is_plain(inner):
-                yield Layer(inner, [(0, *layer.origin(*m.span()), False)])
+            yield Layer(inner, [(0, *layer.origin(*m.span()), False)])
 
 
 def secret_spans(text: str) -> list[Span]:

@@ -237,6 +237,15 @@ def test_secrets_deep_or_late_in_compressed_data_are_found():
         assert secrets.secret_spans(block) == [("decoded_assign", 0, len(block))]
 
 
+def test_secrets_are_found_beside_unusual_characters():
+    # Made-up credential.
+    for other in ("\xa0", "\ufeff", "\u200b", "\xad", "\f"):
+        block = encoded(f"{other}\npassword=hunter22x".encode())
+        assert secrets.secret_spans(block) == [("decoded_assign", 0, len(block))]
+    block = encoded(b"\xff\npassword=hunter22x")
+    assert secrets.secret_spans(block) == [("decoded_assign", 0, len(block))]
+
+
 def test_folding_spells_out_signs_and_takes_very_long_words():
     assert toxicity.fold("A l0ser, 42 m0r0n!") == toxicity.fold("a loser moron")
     long_word = "a" * 300_000  # Made up: a text without any space.
