@@ -17,6 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retentio.llm import (
+    attention,
     exact_dedup,
     language_model,
     licenses,
@@ -273,6 +274,25 @@ def test_base_score_counts_training_words(odd_docs, no_docs):
     assert language_model.score(no_docs).count() == 0
 
 
+def test_context_says_which_rare_id_follows():
+    rng, ids = np.random.default_rng(0), np.arange(1000, 1600)
+    counts = np.zeros(language_model.SUBWORDS)
+    counts[ids] = 100
+    known = attention.Vocabulary.of(counts)
+    # Each id is always followed by the same other one of its class.
+    follower = dict(zip(ids[::2].tolist(), ids[1::2].tolist(), strict=True))
+    text = np.array([0, *(i for first in rng.choice(ids[::2], 20_000) for i in (first, follower[int(first)]))])
+    trainer = attention.Trainer(attention.fresh(known.prior))
+    for turn in range(4):
+        trainer.learn(known, text, np.array([len(text) - 1]), turn)
+    pairs = ids[100:300].reshape(-1, 2)
+    right = np.insert(pairs, 0, 0, axis=1).ravel()
+    wrong = np.insert(np.stack([pairs[:, 0], np.roll(pairs[:, 1], 1)], axis=1), 0, 0, axis=1).ravel()
+    lengths = np.full(len(pairs), 2)
+    gain = attention.log_chances(trainer.p, known, right, lengths) - attention.log_chances(trainer.p, known, wrong, lengths)
+    assert gain.mean() > 1
+
+
 def test_every_training_text_teaches_the_attention_model_once(spark, monkeypatch):
     taught, teach = [], language_model.teach
 
