@@ -81,10 +81,10 @@ class NoticeIndex:
         self.rarest = frozenset(self.by_word)
 
     def places(self, words: list[str]) -> Iterator[tuple[str, bool, int, int, float]]:
-        """Blocks of ``words`` that hold enough of a notice: the best block for each label."""
+        """Blocks of ``words`` that hold enough of a notice, those of one label merged where they overlap."""
         if self.rarest.isdisjoint(words):
             return
-        best: dict[str, tuple[str, bool, int, int, float]] = {}
+        latest: dict[str, tuple[str, bool, int, int, float]] = {}
         starts = {max(0, half) * (BLOCK // 2) for at, word in enumerate(words) if word in self.rarest
                   for half in (at // (BLOCK // 2) - 1, at // (BLOCK // 2))}
         for start in sorted(starts):
@@ -100,9 +100,17 @@ class NoticeIndex:
                     tried.add(number)
                     shared = len(set(ordered).intersection(held))
                     score = shared / len(ordered)
-                    if shared >= least and (label not in best or score > best[label][4]):
-                        best[label] = (label, False, start, start + len(block) - 1, score)
-        yield from best.values()
+                    if shared < least:
+                        continue
+                    first, last = start, start + len(block) - 1
+                    if label in latest:
+                        before = latest[label]
+                        if before[3] >= start:
+                            first, score = before[2], max(score, before[4])
+                        else:
+                            yield before
+                    latest[label] = (label, False, first, last, score)
+        yield from latest.values()
 
 
 def word_frequency(docs: DataFrame, vocabulary: set[str]) -> dict[str, int]:

@@ -215,6 +215,14 @@ def test_secrets_behind_layers_map_back():
     assert secrets.secret_spans("") == []
 
 
+def test_every_place_of_a_repeated_notice_is_found(spark):
+    notice = "Released under the MIT License"
+    text = f"{notice} {prose(8, 300)} {notice} {prose(9, 300)} {notice}"
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    places = [(p.first, p.last) for p in found.places if p.label == "mit"]
+    assert len(places) == 3 and all(a <= at <= b for (a, b), at in zip(places, (0, 305, 610), strict=True))
+
+
 def encoded(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
