@@ -15,6 +15,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -23,8 +24,12 @@ from retentio.llm.tables import documents, vocabulary_file, whole_text
 
 #: How the library writes a space.
 SPACE = "▁"
+SIGNS = r"\x00-/:-@\[-`{-~\xA1-\xBF\u2010-\u2027\u2030-\u205E"
+#: Ways to cut a text into words, finest first: letters or signs, up to a space, not at all.
+WORDS = [re.compile(f"{SPACE}*(?:[^{SPACE}{SIGNS}]+|[{SIGNS}]+)|{SPACE}+"),
+         re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), re.compile("(?s).+")]
 #: Words that one Python worker remembers, and the characters of the longest of them.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 500_000, 48
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 400_000, 48
 
 
 class PieceEncoder(dict):
@@ -47,9 +52,8 @@ class PieceEncoder(dict):
         if not all(map(library.is_byte, single)):
             raise ValueError("the vocabulary has no pieces for single bytes")
         self.byte_ids = [packed[i] for i in single]
-        # Unless a piece goes on after a space within it, no pair merges across the start of a word.
-        within = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.words = re.compile("(?s).+" if within else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Where every piece is a single word, no pair merges across the bounds of words.
+        self.words = next(words for words in WORDS if all(map(words.fullmatch, self.ids)))
 
     def merged(self, word: str) -> list[str]:
         """The pieces of ``word``: the best-ranked pair of neighbours merges first, the leftmost of equals."""
@@ -90,6 +94,14 @@ class PieceEncoder(dict):
         """Whether the library gives the same ids for the whole text."""
         return np.array(self.library.encode(text, add_bos=True, add_eos=True), dtype="<u4").tobytes() == ids
 
+    def decode(self, ids: bytes) -> str:
+        return self.library.decode(np.frombuffer(ids, "<u4").tolist())
+
+
+def shared_model(spark: SparkSession, path: str | None) -> Broadcast[bytes]:
+    with open(vocabulary_file("piece_bpe_32k.model", path), "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
 
 _encoders: dict[int, PieceEncoder] = {}
 
@@ -102,38 +114,40 @@ def encoder_for(model: bytes) -> PieceEncoder:
     return _encoders[key]
 
 
-def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, model_path: str | None = None, read_back: bool = False) -> DataFrame:
     """Add the SentencePiece ids of every whole text, with begin and end ids.
 
     Returns the input as the struct ``row``, so that its column names are free,
     with ids (binary: little-endian unsigned 32-bit integers) and
     ``as_library``, which says whether the sentencepiece library gives the same.
+    ``read_back`` adds ``decoded``, the text that the library reads from the ids.
     A null text is treated as empty and has the begin and end ids alone.
     """
-    with open(vocabulary_file("piece_bpe_32k.model", model_path), "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    model = shared_model(docs.sparkSession, model_path)
+    fields = ["ids", "as_library", *(["decoded"] if read_back else [])]
 
-    @F.pandas_udf("ids binary, as_library boolean")
+    @F.pandas_udf("ids binary, as_library boolean" + ", decoded string" * read_back)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(model.value)
         for texts in batches:
-            ids = [encoder.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": ids, "as_library": list(map(encoder.agrees, texts, ids))})
+            found = pd.DataFrame({"ids": [encoder.encode(text) for text in texts]})
+            found["as_library"] = list(map(encoder.agrees, texts, found["ids"]))
+            if read_back:
+                found["decoded"] = list(map(encoder.decode, found["ids"]))
+            yield found
 
     return (docs.select(F.struct("*").alias("row"), encoded(whole_text()).alias("found"))
-            .select("row", "found.ids", "found.as_library"))
+            .select("row", *[f"found.{name}" for name in fields]))
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``decoded``: the text that the library reads from the binary column ``ids`` (null: null)."""
-    with open(vocabulary_file("piece_bpe_32k.model", model_path), "rb") as file:
-        model = encoded.sparkSession.sparkContext.broadcast(file.read())
+    model = shared_model(encoded.sparkSession, model_path)
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = encoder_for(model.value).library
         for batch in batches:
-            yield batch.map(lambda ids: library.decode(np.frombuffer(ids, "<u4").tolist()), na_action="ignore")
+            yield batch.map(encoder_for(model.value).decode, na_action="ignore")
 
     return encoded.withColumn("decoded", decoded("ids"))
 
@@ -141,6 +155,6 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 def pieces_of_documents(spark: SparkSession, location: str) -> DataFrame:
     """For every document: how many SentencePiece ids it has, and hashes of the ids and of the text read back."""
     docs = documents(spark, location).select("doc_id", "text")
-    return decode(encode(docs)).select(
+    return encode(docs, read_back=True).select(
         F.col("row.doc_id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "as_library")

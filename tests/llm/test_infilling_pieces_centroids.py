@@ -68,13 +68,23 @@ def test_units_of_a_text_in_sections_equal_those_of_the_whole(monkeypatch):
 
 def test_pieces_equal_those_of_the_library_and_read_back(docs, texts):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    got = pieces.decode(pieces.encode(docs)).collect()
+    got = pieces.decode(pieces.encode(docs, read_back=True).withColumnRenamed("decoded", "at_once")).collect()
     assert len(got) == len(texts) + 2
     for row in got:
         want = library.encode(row.row.text or "", add_bos=True, add_eos=True)
         assert np.frombuffer(row.ids, "<u4").tolist() == want
         assert row.as_library
-        assert row.decoded == library.decode(want)
+        assert row.decoded == row.at_once == library.decode(want)
+
+
+def test_cutting_into_words_changes_no_ids(texts, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    by_words = pieces.PieceEncoder(model)
+    for words in pieces.WORDS[1:]:
+        monkeypatch.setattr(pieces, "WORDS", [words])
+        coarser = pieces.PieceEncoder(model)
+        assert all(coarser.encode(text) == by_words.encode(text) for text in texts[1:9] + texts[11:])
 
 
 def test_empty_tables_give_no_rows(spark, docs):
