@@ -37,20 +37,25 @@ def known_term_orders(student_terms: DataFrame) -> DataFrame:
     return student_terms.select("term_order").distinct()
 
 
-def attach_actuals(score_history: DataFrame, student_terms: DataFrame) -> DataFrame:
-    """Latest stored scores with the actual next-term enrolment (0 when absent).
+def with_outcomes(rows: DataFrame, student_terms: DataFrame) -> DataFrame:
+    """Add ``retained``: whether each row's student enrolled for credit in the next main term.
 
-    Only start terms whose next term occurs in student_terms are kept; the set
-    of term orders is a few dozen rows, so that semi join is broadcast.
+    ``rows`` have student_id and start_term. Only start terms whose next term
+    occurs in student_terms are kept; the set of term orders is a few dozen rows,
+    so that semi join is broadcast.
     """
-    scored = latest_scores(score_history).withColumn("_next",
-                                                     next_main_term_order(term_order_of_code("start_term")))
+    due = rows.withColumn("_next", next_main_term_order(term_order_of_code("start_term")))
     st_c = canonical_student_terms(student_terms)
     enrolled = (st_c.filter(enrolled_credit(st_c))
                 .select("student_id", F.col("term_order").alias("_next")).distinct()
                 .withColumn("_hit", F.lit(1)))
     terms = F.broadcast(known_term_orders(student_terms).withColumnRenamed("term_order", "_next"))
-    return (scored.join(terms, "_next", "left_semi")
+    return (due.join(terms, "_next", "left_semi")
             .join(enrolled, ["student_id", "_next"], "left")
-            .select("student_id", "start_term", "home_college", "gateway_bridge", "score_1",
-                    "predicted_label", F.coalesce("_hit", F.lit(0)).cast("int").alias("retained")))
+            .withColumn("retained", F.coalesce("_hit", F.lit(0)).cast("int")).drop("_next", "_hit"))
+
+
+def attach_actuals(score_history: DataFrame, student_terms: DataFrame) -> DataFrame:
+    """Latest stored scores with the actual next-term enrolment (0 when absent)."""
+    return with_outcomes(latest_scores(score_history), student_terms).select(
+        "student_id", "start_term", "home_college", "gateway_bridge", "score_1", "predicted_label", "retained")

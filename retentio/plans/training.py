@@ -112,14 +112,15 @@ def compare_models(spark: SparkSession, location: str, k: int = 10) -> DataFrame
 
 
 def tune_model(spark: SparkSession, location: str, draws: int = 10, seed: int = SEED) -> DataFrame:
-    """Random search over the settings of the best candidate that gives probabilities."""
-    return _search(spark, location, 10, draws, seed)["tuning"]
+    """Random search over the settings of the candidate that ranks first."""
+    first = _leaderboard(spark, location)["board"].filter("rank = 1").first()["model"]
+    return _search(spark, location, first, draws, seed)["tuning"]
 
 
-def _leaderboard(spark: SparkSession, location: str, k: int = 10) -> dict:
-    key = ("leaderboard", location, k)
+def _leaderboard(spark: SparkSession, location: str, k: int = 10, current: str = DEFAULT_TERM) -> dict:
+    key = ("leaderboard", location, k, code_literal(current))
     if key not in _TRAINED:
-        rows = _spring_rows(spark, location)
+        rows = _spring_rows(spark, location, current)
         train, holdout = split(rows)
         folds = folds_of(train, k).checkpoint(eager=True)
         roles = md.spring_roles(rows.columns)
@@ -128,14 +129,14 @@ def _leaderboard(spark: SparkSession, location: str, k: int = 10) -> dict:
     return _TRAINED[key]
 
 
-def _search(spark: SparkSession, location: str, k: int = 10, draws: int = 10, seed: int = SEED) -> dict:
-    key = ("search", location, k, draws, seed)
+def _search(spark: SparkSession, location: str, model: str, draws: int = 10, seed: int = SEED,
+            current: str = DEFAULT_TERM) -> dict:
+    key = ("search", location, model, draws, seed, code_literal(current))
     if key not in _TRAINED:
-        found = _leaderboard(spark, location, k)
-        best = md.best_with_probability(found["board"])
-        tuning = md.tune_model(found["folds"], found["roles"], best, draws, seed).checkpoint(eager=True)
+        found = _leaderboard(spark, location, current=current)
+        tuning = md.tune_model(found["folds"], found["roles"], model, draws, seed).checkpoint(eager=True)
         chosen = json.loads(tuning.filter(F.col("chosen") == 1).first()["settings"])
-        _TRAINED[key] = found | {"tuning": tuning, "model": best, "settings": chosen}
+        _TRAINED[key] = found | {"tuning": tuning, "model": model, "settings": chosen}
     return _TRAINED[key]
 
 
@@ -151,12 +152,18 @@ def save_model(model: PipelineModel, store: str, name: str, day: dt.date | None
     return path
 
 
-def spring_model(spark: SparkSession, location: str, store: str | None = None) -> dict:
-    """The chosen spring model refitted on all snapshot rows, saved once per session, location and store."""
+def spring_model(spark: SparkSession, location: str, store: str | None = None,
+                 current: str = DEFAULT_TERM) -> dict:
+    """The chosen model for a spring, refitted on all its snapshot rows.
+
+    It is the best candidate that gives probabilities, as it has to score
+    students. Saved once per session, location, store and spring.
+    """
     store = store or model_store(spark)
-    key = ("model", location, store)
+    key = ("model", location, store, code_literal(current))
     if key not in _TRAINED:
-        found = _search(spark, location)
+        best = md.best_with_probability(_leaderboard(spark, location, current=current)["board"])
+        found = _search(spark, location, best, current=current)
         final = md.fit_model(found["rows"], found["roles"], found["model"], found["settings"])
         _TRAINED[key] = found | {"final": final, "path": save_model(final, store, "spring-retention")}
     return _TRAINED[key]

@@ -92,6 +92,11 @@ TRAINING_SNAPSHOT = T.StructType(
     + [T.StructField("snapshot_date", DT, True)]
 )
 
+# What was scored in each run: the predictors as they stood, then the prediction made from them.
+SCORED_SNAPSHOTS = T.StructType(FEATURES.fields + _schema(
+    ("max_placement_score", D), ("label", I), ("score_0", D), ("score_1", D), ("model_version", S),
+    ("snapshot_date", DT)).fields)
+
 PUBLISHED = _schema(
     ("student_id", S), ("start_term", S), ("retention_score", D), ("tier", S), ("hc", S),
 )
