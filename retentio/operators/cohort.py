@@ -62,17 +62,26 @@ def _with_version_counts(versions: DataFrame) -> DataFrame:
             .withColumn("_n_rows", F.sum("_copies").over(w)))
 
 
-def source_key_violations(st: DataFrame) -> DataFrame:
-    """Student-terms delivered as two or more different rows.
+def rejected_student_terms(st: DataFrame) -> DataFrame:
+    """The rows that ``clean_student_terms`` leaves out, for whoever corrects the source.
+
+    One row per version of a conflicting student-term, in canonical form, with
+    ``copies``, how often the source holds it.
+    """
+    versions = _with_version_counts(student_term_versions(canonical_student_terms(st)))
+    return (versions.filter(F.col("_n_versions") >= 2).withColumnRenamed("_copies", "copies")
+            .drop("_n_versions", "_n_rows"))
+
+
+def source_key_violations(rejected: DataFrame) -> DataFrame:
+    """Student-terms delivered as two or more different rows, from their rejected rows.
 
     ``n_rows`` counts all rows of the student-term, copies included;
     ``n_versions`` the different rows after canonicalising text.
     """
-    versions = student_term_versions(canonical_student_terms(st))
-    return (versions.groupBy(*KEY)
-            .agg(F.sum("_copies").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).cast("bigint").alias("n_versions"))
-            .filter(F.col("n_versions") >= 2))
+    return (rejected.groupBy(*KEY)
+            .agg(F.sum("copies").cast("bigint").alias("n_rows"),
+                 F.count(F.lit(1)).cast("bigint").alias("n_versions")))
 
 
 def clean_student_terms(st: DataFrame) -> DataFrame:

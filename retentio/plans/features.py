@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from retentio.functions.text import code, code_literal
 from retentio.operators.attributes import ATTRIBUTE_COLUMNS, attribute_exprs
 from retentio.operators.aid import pell_eligibility
-from retentio.operators.cohort import KEY, clean_student_terms, eligible_rows
+from retentio.operators.cohort import KEY, clean_student_terms, eligible_rows, rejected_student_terms
 from retentio.operators.indicators import gateway_bridge_expr, programme_members
 from retentio.operators.placement import SCORE_COLUMNS, best_scores_as_of, first_waiver
 from retentio.operators.registration import DEFAULT_SALT_BUCKETS, first_registration
 from retentio.operators.timeline import term_timeline
-from retentio.sources.schemas import FALL_FEATURE_COLUMNS, FEATURE_COLUMNS
+from retentio.session import work_dir
+from retentio.sources.schemas import FALL_FEATURE_COLUMNS, FEATURE_COLUMNS, FEATURES
 from retentio.sources.warehouse import Sources, load_sources
 
 
@@ -129,6 +130,28 @@ def spring_features(spark: SparkSession, location: str, current: str = "2024SP")
     return build_features(load_sources(spark, location), spring_spec(current))
 
 
+def write_rejected(sources: Sources, target: str) -> DataFrame:
+    """Write the student-term rows that no feature table uses beside it, and read them back."""
+    path = f"{target.rstrip('/')}/rejected_student_terms"
+    rejected_student_terms(sources.student_terms).write.parquet(path)
+    return sources.spark.read.parquet(path)
+
+
+def feature_table(spark: SparkSession, location: str, current: str = "2024SP",
+                  target: str | None = None) -> DataFrame:
+    """Write the spring feature table and, beside it, the rows rejected for conflicts; return the table.
+
+    Under the new folder ``target`` these are ``features``, in a folder for each
+    start_term, and ``rejected_student_terms``. A student-term is in one of them
+    at most.
+    """
+    target = (target or work_dir(spark, "feature-table")).rstrip("/")
+    sources = load_sources(spark, location)
+    write_rejected(sources, target)
+    build_features(sources, spring_spec(current)).write.partitionBy("start_term").parquet(f"{target}/features")
+    return spark.read.schema(FEATURES).parquet(f"{target}/features").select(FEATURE_COLUMNS)
+
+
 def fall_features(spark: SparkSession, location: str, current: str = "2024FA") -> DataFrame:
     """Fall feature table for ``current`` and the three falls before it."""
     return build_features(load_sources(spark, location), fall_spec(current))

@@ -13,6 +13,8 @@ from retentio.functions.terms import next_main_term_order
 from retentio.functions.text import code
 from retentio.operators import aid, attributes, cohort, indicators, placement, registration, timeline
 from retentio.operators.scores import known_term_orders
+from retentio.plans.features import write_rejected
+from retentio.session import work_dir
 from retentio.sources.warehouse import load_sources, source_summary
 
 DEFAULT_TERM = "2024SP"
@@ -33,9 +35,14 @@ def approx_term_headcounts(spark: SparkSession, location: str) -> DataFrame:
     return cohort.approx_term_headcounts(load_sources(spark, location).student_terms)
 
 
-def source_key_violations(spark: SparkSession, location: str) -> DataFrame:
-    """Student-terms delivered as two or more conflicting rows."""
-    return cohort.source_key_violations(load_sources(spark, location).student_terms)
+def source_key_violations(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Student-terms that the warehouse delivers as two or more conflicting rows.
+
+    The rows themselves are written under ``target``, where ``feature_table`` of
+    the feature jobs puts them too.
+    """
+    target = target or work_dir(spark, "feature-table")
+    return cohort.source_key_violations(write_rejected(load_sources(spark, location), target))
 
 
 def eligible_cohort(spark: SparkSession, location: str,
