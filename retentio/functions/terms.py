@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retentio.functions.text import code
+from retentio.functions.text import code, code_literal
 
 # Season suffix -> (slot in the term order, years to subtract for the academic start year)
 SEASONS = {"FA": (2, 0), "SP": (3, 1), "SU": (4, 1)}
@@ -76,3 +76,23 @@ def aid_year(term: Column | str, offsets: dict[str, int] | None = None) -> Colum
         value = year + F.lit(off)
         expr = F.when(season == suffix, value) if expr is None else expr.when(season == suffix, value)
     return expr.cast("int")
+
+
+def main_term_number(order: Column | str) -> Column:
+    """Falls and springs counted in order, so that the next main term is one more.
+
+    A summer counts as the fall after it.
+    """
+    return (F.floor(_col(order) / 100) * 2 + term_slot(order) - 2).cast("int")
+
+
+def main_term_order(number: Column | str) -> Column:
+    """The term order of a fall or spring, from its number."""
+    return (F.floor(_col(number) / 2) * 100 + F.pmod(_col(number), F.lit(2)) + 2).cast("int")
+
+
+def next_main_term(term: str) -> str:
+    """The code of the main term after a fall or spring: 2024SP -> 2024FA -> 2025SP."""
+    term = code_literal(term)
+    year, season = int(term[:4]), term[4:]
+    return {"SP": f"{year}FA", "FA": f"{year + 1}SP"}[season]

@@ -6,6 +6,7 @@ query can be checked against an independently written statement.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Iterable
 
@@ -38,6 +39,8 @@ def _normal(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from retentio.oracle import duckdb_frame, frames_differ
 from retentio.plans import evaluation as ev
-from retentio.plans import features, reports
+from retentio.plans import features, followup, monitoring, reports
 
 CASES = [
     ("term_headcounts", reports.term_headcounts, reports.TERM_HEADCOUNTS_SQL, ["term", "home_college"]),
@@ -37,6 +37,12 @@ CASES = [
     ("confusion_matrix", ev.confusion_matrix, ev.CONFUSION_MATRIX_SQL, ["start_term", "actual"]),
     ("brier_skill", ev.brier_skill, ev.BRIER_SKILL_SQL, ["start_term"]),
     ("calibration_curve", ev.calibration_curve, ev.CALIBRATION_CURVE_SQL, ["start_term", "bin"]),
+    ("reregistration_progress", followup.reregistration_progress, followup.REREGISTRATION_PROGRESS_SQL,
+     ["home_college", "tier", "week"]),
+    ("cohort_persistence", followup.cohort_persistence, followup.COHORT_PERSISTENCE_SQL,
+     ["cohort_order", "terms_later"]),
+    ("score_drift", monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, ["start_term", "home_college"]),
+    ("tier_stability", monitoring.tier_stability, monitoring.TIER_STABILITY_SQL, ["start_term"]),
     ("threshold_curves", ev.threshold_curves, ev.THRESHOLD_CURVES_SQL, ["start_term", "threshold"]),
 ]
 
