@@ -139,8 +139,12 @@ def subgroup_metrics(spark: SparkSession, location: str) -> DataFrame:
 def unscored_students(spark: SparkSession, location: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Eligible students of a term with no stored score yet."""
     src = load_sources(spark, location)
-    elig = eligible_cohort(src.student_terms, src.degrees, [term])
-    scored = scores.latest_scores(src.score_history, term).select("student_id")
+    return without_score(src.student_terms, src.degrees, src.score_history, term)
+
+
+def without_score(student_terms: DataFrame, degrees: DataFrame, score_history: DataFrame, term: str) -> DataFrame:
+    elig = eligible_cohort(student_terms, degrees, [term])
+    scored = scores.latest_scores(score_history, term).select("student_id")
     return (elig.join(scored, "student_id", "left_anti")
             .select("student_id", "start_term", "home_college"))
 

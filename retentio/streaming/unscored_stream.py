@@ -1,55 +1,32 @@
-"""Eligible current-term students still without a stored score, as rows arrive.
-
-Student-term rows of the current term stream in; the state keeps each
-student-term's distinct canonical versions, so repeated or late rows change
-nothing and a student-term with conflicting versions is left out, as in the
-batch cohort. Degrees and the score log are read whole and applied to each
-batch's complete state.
-"""
+"""Eligible current-term students still without a stored score, as their rows arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from retentio.functions.text import code_literal
-from retentio.operators.cohort import KEY, canonical_student_terms, eligible_rows
-from retentio.operators.scores import latest_scores
+from retentio.operators.cohort import canonical_student_terms, filter_terms
+from retentio.plans.evaluation import DEFAULT_TERM, without_score
 from retentio.session import work_dir
 from retentio.sources.schemas import STUDENT_TERMS
 from retentio.sources.warehouse import read_table
 from retentio.streaming.sources import read_stream
+from retentio.streaming.upserts import KeyedTable, maintain
 
 
-def run_unscored_stream(spark: SparkSession, location: str, term: str, checkpoint: str, output: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Process every available student-term file, then stop (restartable)."""
-    rows = canonical_student_terms(read_stream(spark, location, "student_terms", STUDENT_TERMS,
-                                               max_files_per_trigger))
-    current = rows.filter(F.col("term") == code_literal(term))
-    cols = [c for c in current.columns]
-    versions = (current.groupBy(*KEY)
-                .agg(F.collect_set(F.struct(*[F.col(c) for c in cols])).alias("_versions")))
-    degrees = read_table(spark, location, "degrees")
-    scored = latest_scores(read_table(spark, location, "score_history"), term).select("student_id")
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        clean = batch.filter(F.size("_versions") == 1).select(F.col("_versions")[0].alias("_v")).select("_v.*")
-        elig = eligible_rows(clean, degrees, [term])
-        (elig.join(scored, "student_id", "left_anti")
-         .select("student_id", F.col("term").alias("start_term"), "home_college")
-         .write.mode("overwrite").parquet(output))
-
-    query = (versions.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-
+def unscored_students_stream(spark: SparkSession, location: str, term: str = DEFAULT_TERM,
+                             checkpoint: str | None = None, output: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The students of a term who still wait for a score.
 
-def unscored_students_stream(spark: SparkSession, location: str, term: str = "2024SP",
-                             checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Run the stream over all available rows and return the maintained list."""
+    Takes in the student-term rows that have arrived since the last run with this
+    ``checkpoint``. The different rows of the term are kept under ``output``, so a
+    student-term that turns out to have conflicting rows leaves the list, as in
+    the batch job. Degrees and stored scores are read whole.
+    """
     base = work_dir(spark, "unscored-stream")
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    output = output or f"{base}/result"
-    run_unscored_stream(spark, location, term, checkpoint, output)
-    return spark.read.parquet(output).select("student_id", "start_term", "home_college")
+    table = KeyedTable(output or f"{base}/table", STUDENT_TERMS, DataFrame.distinct, "term")
+    rows = read_stream(spark, location, "student_terms", STUDENT_TERMS, max_files_per_trigger)
+    maintain(table, rows, lambda batch: canonical_student_terms(filter_terms(batch, [term])),
+             checkpoint or f"{base}/checkpoint")
+    return without_score(table.read(spark), read_table(spark, location, "degrees"),
+                         read_table(spark, location, "score_history"), term)

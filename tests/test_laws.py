@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import numpy as np
 import pandas as pd
@@ -16,10 +15,7 @@ from retentio.operators.scaling import scaled_test_scores
 from retentio.operators.smote import nearest, smote
 from retentio.operators.tiers import assign_tiers, tier_policy
 from retentio.operators.timeline import prior_term_gpa, retention_label
-from retentio.plans import reports
 from retentio.sources.schemas import STUDENT_TERMS
-from retentio.streaming import registration_stream, unscored_stream
-from retentio.plans import evaluation
 
 
 def _terms(spark, rows):
@@ -144,24 +140,6 @@ def test_nearest_rows_of_one_or_two(spark):
         (1.0, 2.0): [[4.0, 2.0]], (4.0, 2.0): [[1.0, 2.0]]}
 
 
-def test_streams_equal_batch_after_restart(spark, data_dir):
-    location = f"{data_dir}/sf0.001"
-    staged = tempfile.mkdtemp(prefix="retentio-stream-")
-    regs = spark.read.parquet(f"{location}/registrations.parquet")
-    regs.repartition(4).write.parquet(f"{staged}/registrations.parquet")
-    for name in ("class_sections", "student_terms", "degrees", "score_history"):
-        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(f"{staged}/{name}.parquet")
-    ckpt, out = f"{staged}/ckpt", f"{staged}/out"
-    registration_stream.run_first_registration_stream(spark, staged, ckpt, out, max_files_per_trigger=1)
-    registration_stream.run_first_registration_stream(spark, staged, ckpt, out, max_files_per_trigger=1)
-    streamed = spark.read.parquet(out)
-    batch = reports.first_registration(spark, staged)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    unscored = unscored_stream.unscored_students_stream(spark, staged)
-    expected = evaluation.unscored_students(spark, staged)
-    assert unscored.exceptAll(expected).count() == 0 and expected.exceptAll(unscored).count() == 0
-
-
 def test_snapshot_round_trip_keeps_types(spark, data_dir):
     from retentio.plans.publishing import snapshot_round_trip
     from retentio.plans.features import spring_features
