@@ -102,19 +102,21 @@ def calibration_curve(df: DataFrame, by: Sequence[str], label: str = "retained",
 
     ``bounds='unit'``: ten bins over (0, 1]. ``bounds='data'``: ``bins`` edges
     from each group's smallest to largest score, so ``bins - 1`` bins, and rows
-    at the minimum fall in no bin.
+    at the minimum fall in no bin. Groups are few, such as terms: their edges are
+    sent to the rows.
     """
     if bounds == "unit":
         k = bins
         groups = df.select(*by).distinct().withColumn("_edges", edges_array(0.0, 1.0, k))
+        edged = df.withColumn("_edges", edges_array(0.0, 1.0, k))
     elif bounds == "data":
         k = bins - 1
         groups = (df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
                   .withColumn("_edges", edges_array("_lo", "_hi", k)).drop("_lo", "_hi"))
+        edged = df.join(F.broadcast(groups), list(by))
     else:
         raise ValueError(f"unknown bounds {bounds!r}")
-    binned = (df.join(groups, list(by), "inner")
-              .withColumn("bin", right_closed_bin(score, F.col("_edges"), k))
+    binned = (edged.withColumn("bin", right_closed_bin(score, F.col("_edges"), k))
               .filter(F.col("bin").isNotNull())
               .groupBy(*by, "bin")
               .agg(F.count(F.lit(1)).cast("bigint").alias("n"),

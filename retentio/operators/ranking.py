@@ -89,7 +89,8 @@ def approx_percentile_rank(df: DataFrame, score: str, by: Sequence[str], out: st
     at_or_below = F.size(F.filter("_q", lambda v: v <= s))
     est = (below + at_or_below).cast("double") / F.lit(2.0 * grid) + F.lit(0.5) / F.col("_gn")
     pct = F.when(valid, F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0)))
-    return (df.join(sketch, by, "left")
+    # One sketch for each group, of which there are as many as terms and colleges.
+    return (df.join(F.broadcast(sketch), by, "left")
             .withColumn(out, pct.cast("double")).drop("_q", "_gn"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retentio.functions.text import code, code_literal
 from retentio.operators.attributes import ATTRIBUTE_COLUMNS, attribute_exprs
 from retentio.operators.aid import pell_eligibility
-from retentio.operators.cohort import KEY, clean_student_terms, eligible_rows, rejected_student_terms
+from retentio.operators.cohort import KEY, clean_student_terms, eligible_rows, filter_terms, rejected_student_terms
 from retentio.operators.indicators import gateway_bridge_expr, programme_members
 from retentio.operators.placement import SCORE_COLUMNS, best_scores_as_of, first_waiver
 from retentio.operators.registration import DEFAULT_SALT_BUCKETS, first_registration
@@ -92,7 +92,7 @@ def build_features(sources: Sources, spec: CohortSpec,
         *KEY, "retained", F.col(gpa_col).alias("gpa_at_start"), "ever_early_college")
     tests = best_scores_as_of(sources.tests, keys)
     waiver = first_waiver(sources.tests)
-    regs = (first_registration(sources.registrations, sources.class_sections, salt_buckets)
+    regs = (first_registration(filter_terms(sources.registrations, spec.terms), sources.class_sections, salt_buckets)
             .withColumnRenamed("term", "start_term"))
     pell = (pell_eligibility(term_keys, sources.financial_aid, spec.aid_offsets)
             .select("student_id", F.col("term").alias("start_term"), "pell_eligible"))
@@ -270,3 +270,12 @@ LEFT JOIN pell pl ON pl.student_id = c.student_id
      AND pl.aid_year = CAST(left(c.term, 4) AS INTEGER) + CASE WHEN c.term LIKE '%FA' THEN 1 ELSE 0 END
 LEFT JOIN ind i USING (student_id)
 """
+
+# The fall table by the same statement: other terms, every academic plan, the term's own GPA.
+BUILD_FEATURES_FALL_SQL = f"""
+SELECT * EXCLUDE (gateway_bridge) FROM ({
+    BUILD_FEATURES_SQL
+    .replace("'2024SP', '2023SP', '2022SP', '2021SP'", "'2024FA', '2023FA', '2022FA', '2021FA'")
+    .replace("AND academic_plan NOT IN ('communications technology-aas', 'electric construction tech-aas')", "")
+    .replace("lag(g) OVER (PARTITION BY student_id ORDER BY term_order)", "g")})
+"""

@@ -76,9 +76,12 @@ def _published_rows(tiered: DataFrame) -> DataFrame:
 def publish_term(spark: SparkSession, location: str, term: str = DEFAULT_TERM,
                  target: str | None = None, snapshot_path: str | None = None,
                  run_date: dt.date | str | None = None) -> DataFrame:
-    """Tier a term's stored scores, snapshot them, then replace the term's partition."""
+    """Tier a term's stored scores, snapshot them, then replace the term's partition.
+
+    Each term has a snapshot folder of its own under ``snapshot_path``.
+    """
     target = target or work_dir(spark, "published")
-    snapshot_path = snapshot_path or f"{target}_snapshots"
+    snapshot_path = f"{snapshot_path or f'{target}_snapshots'}/{code_literal(term)}"
     src = load_sources(spark, location)
     latest = scores.latest_scores(src.score_history, term)
     tiered = tiers.rank_and_tier(latest, tiers.tier_policy(spark, "spring"),

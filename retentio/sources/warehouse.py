@@ -9,6 +9,7 @@ missing value.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -62,17 +63,21 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, location: str, name: str,
-               schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one relation with its declared schema, checked against the file."""
+def read_table(spark: SparkSession, location: str, name: str, schema: T.StructType | None = None,
+               fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read one relation with its declared schema, checked against the file.
+
+    With ``fmt`` ``jdbc``, ``location`` is the connection URL, and ``options`` hold
+    what else the connection needs, such as user, driver or partitioning.
+    """
     schema = schema or SOURCE_SCHEMAS[name]
     path = table_path(location, name) if fmt == "parquet" else location
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "parquet":
         check_schema(name, spark.read.parquet(path).schema, schema)
         df = reader.schema(schema).load(path)
     elif fmt == "jdbc":
-        df = reader.option("dbtable", name).load()
+        df = reader.option("url", location).option("dbtable", name).load()
         check_schema(name, df.schema, schema)
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     else:
@@ -87,11 +92,12 @@ class Sources:
     spark: SparkSession
     location: str
     fmt: str = "parquet"
+    options: Mapping[str, str] | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.location, name, fmt=self.fmt)
+            self._cache[name] = read_table(self.spark, self.location, name, fmt=self.fmt, options=self.options)
         return self._cache[name]
 
     @property
@@ -127,9 +133,10 @@ class Sources:
         return self.table("score_history")
 
 
-def load_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> Sources:
+def load_sources(spark: SparkSession, location: str, fmt: str = "parquet",
+                 options: Mapping[str, str] | None = None) -> Sources:
     """All source relations under ``location`` (read on first use)."""
-    return Sources(spark, location, fmt)
+    return Sources(spark, location, fmt, options)
 
 
 def source_summary(sources: Sources, names: list[str] | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ CASES = [
     ("retention_rates", reports.retention_rates, reports.RETENTION_RATES_SQL, ["start_term", "home_college"]),
     ("load_sources", reports.load_report, reports.LOAD_SOURCES_SQL, ["table_name"]),
     ("build_features", features.feature_table, features.BUILD_FEATURES_SQL, ["student_id", "start_term"]),
+    ("build_features_fall", features.fall_features, features.BUILD_FEATURES_FALL_SQL, ["student_id", "start_term"]),
     ("attach_actuals", ev.attach_actuals, ev.ATTACH_ACTUALS_SQL, ["student_id", "start_term"]),
     ("latest_scores", ev.latest_scores, ev.LATEST_SCORES_SQL, ["student_id"]),
     ("tier_scores", ev.tier_scores, ev.TIER_SCORES_SQL, ["student_id"]),
