@@ -8,7 +8,9 @@ sufficient similarity are joined to classes.
 
 Equal multisets are one node from the start, so copies cost nothing further.
 Within a band's bucket every node is first compared with one leader rather than
-with all others. That joins most of every class. What is left are buckets that
+with all others: the member that meets most others in all its buckets together. In a
+group of edited copies that is one with few edits, to which the others are closer
+than to each other. That joins most of every class. What is left are buckets that
 still hold several classes. Their nodes are compared wherever they share one of
 their rarest shingles, as all texts of sufficient similarity do, so no link is lost
 and unlike members of a large bucket never meet.
@@ -36,7 +38,7 @@ SLOTS = BANDS * BAND_SLOTS
 #: are, which costs comparisons but no links.
 COUNTERS = 1 << 18
 #: Text hashed at once, in bytes.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -316,27 +318,27 @@ def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 def link(docs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     """node and class for every node that shares a bucket with another."""
-    buckets = signed.filter("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
-    shared = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low != high").select("bucket"))
-    crowded = written(buckets.join(written(shared, "near-buckets"), "bucket").distinct(), "near-members")
-    nodes = written(crowded.select("node").distinct(), "near-nodes")
+    buckets = signed.filter("node IS NOT NULL").select("node", F.explode("bands").alias("bucket")).distinct()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    members = written(buckets.join(written(shared, "near-buckets"), "bucket"), "near-members")
+    nodes = written(members.groupBy("node").agg(F.sum("members").alias("met")), "near-nodes")
+    crowded = written(members.select("node", "bucket").join(nodes, "node"), "near-crowded")
     texts = written(shingles_of(docs, nodes), "near-shingles")
 
     def classed(links: DataFrame) -> DataFrame:
-        return written(nodes.join(components(links), "node", "left")
+        return written(nodes.select("node").join(components(links), "node", "left")
                        .select("node", F.coalesce("class", "node").alias("class")), "near-classes")
 
     def led(classes: DataFrame) -> DataFrame:
         """Members of the buckets that hold several classes, with class and the bucket's leader."""
         members = crowded.join(classes, "node")
         leaders = (members.groupBy("bucket")
-                   .agg(F.min(F.struct(F.xxhash64("node").alias("order"), "node", "class")).alias("leader"),
+                   .agg(F.max(F.struct("met", "node", "class")).alias("leader"),
                         F.min("class").alias("low"), F.max("class").alias("high"))
                    .filter("low != high").select("bucket", "leader"))
         return members.join(written(leaders, "near-leaders"), "bucket")
 
-    met = led(nodes.withColumn("class", F.col("node"))).filter(F.col("class") != F.col("leader.class"))
+    met = led(nodes.select("node", F.col("node").alias("class"))).filter(F.col("class") != F.col("leader.class"))
     links = similar(met.select("node", F.col("leader.node").alias("leader")).distinct(), texts, threshold)
     unsettled = led(classed(links)).select("node", "class").distinct()
     left = written(texts.join(unsettled, "node"), "near-unsettled")
