@@ -36,15 +36,18 @@ Layout = tuple[int, ...]
 Packing = dict[Layout, int]
 
 
-def pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CAPACITY,
+           with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity`` ids.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32. A null or empty
-    text is the end id alone. Other columns of ``docs`` are left out.
+    One row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for,
+    ids (binary: little-endian unsigned 32-bit integers). A null or empty text is
+    the end id alone. Other columns of ``docs`` are left out.
     """
     with open(vocabulary_file("word_bpe_49k.json", vocabulary_path), encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([END_ID], dtype="<u4").tobytes()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = tokenizer_for(vocabulary.value)
@@ -54,13 +57,13 @@ def pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity: int =
                 ids = tokenizer.ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": batch["doc_id"].dtype})
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[:len(columns)])
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", whole_text().alias("text"))
-            .mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"))
+            .mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
+                         + ", ids binary" * with_ids))
 
 
 def best_fit(order: list[int], counts: dict[int, int], packing: Packing, capacity: int) -> Packing:
@@ -198,15 +201,17 @@ def lay_out(packing: Packing) -> pd.DataFrame:
     return slots.sort_values(["length", "first"], ignore_index=True)
 
 
-def pack(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CAPACITY,
+         with_ids: bool = False) -> DataFrame:
     """Pack whole documents into as few sequences of ``capacity`` ids as the search finds.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset. Repeated rows are packed as often as they occur, rows with a null id
+    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
+    offset. ``with_ids`` adds the ids themselves: those of a sequence's pieces,
+    joined in order of their offset, are the sequence. Repeated rows are packed as often as they occur, rows with a null id
     like any other; an empty table gives no rows. Every sequence is filled
     without gaps from offset 0.
     """
-    cut = written(pieces(docs, vocabulary_path, capacity), "pieces")
+    cut = written(pieces(docs, vocabulary_path, capacity, with_ids), "pieces")
     counts = {row["length"]: row["count"] for row in cut.groupBy("length").count().collect()}
     slots = lay_out(search(docs.sparkSession, counts, capacity))
     span = 1 << 44
@@ -220,8 +225,8 @@ def pack(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = CA
             batch["offset"] = slot["offset"].to_numpy()
             yield batch.drop(columns="place")
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.select(names).schema)
+    names = cut.columns
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema)
     placed = running_total(cut, ["length"], ["doc_id", "piece", "ids_crc32"], F.lit(1), "place")
     return (placed.select(*names, "place")
             .mapInPandas(place, f"{schema}, sequence_id long, offset long"))

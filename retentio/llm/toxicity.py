@@ -25,6 +25,8 @@ from retentio.llm.tables import documents, id_remainder, whole_text, written
 EXAMPLES = 20_000
 #: Terms in the lexicon, at most, and toxic examples that a learned term must occur in.
 TERMS, LEAST_EXAMPLES = 500, 3
+#: Examples whose terms one worker holds at a time.
+COUNTED_AT_ONCE = 200
 #: Of every five documents, by id, one is held out of learning.
 FOLDS = 5
 #: Insults that count even where no example has them, with this weight.
@@ -127,12 +129,14 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> tuple
                     .join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-examples")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                found[int(toxic == 1)].update(terms_of(fold(text)) | {""})
-        rows = [(term, n * label, n * (1 - label)) for label in (0, 1) for term, n in found[label].items()]
-        yield pd.DataFrame(rows, columns=["term", "toxic", "clean"])
+            for start in range(0, len(batch), COUNTED_AT_ONCE):
+                part = batch.iloc[start:start + COUNTED_AT_ONCE]
+                found: dict[int, Counter] = {0: Counter(), 1: Counter()}
+                for text, toxic in zip(part["text"], part["toxic"], strict=True):
+                    found[int(toxic == 1)].update(terms_of(fold(text)) | {""})
+                rows = [(term, n * label, n * (1 - label)) for label in (0, 1) for term, n in found[label].items()]
+                yield pd.DataFrame(rows, columns=["term", "toxic", "clean"])
 
     counted = (texts.mapInPandas(count, "term string, toxic long, clean long")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -162,11 +166,11 @@ def measure_of(spark: SparkSession, weights: dict[str, float]) -> Column:
         for texts in batches:
             yield pd.DataFrame([lexicon.measure(t) for t in texts], columns=["weight", "words"])
 
-    return measure("text")
+    return measure(whole_text())
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
-    """The score of column ``text`` (not null), from 0 to 1, after learning from ``docs`` and ``labels``.
+    """The score of column ``text`` (null: empty), from 0 to 1, after learning from ``docs`` and ``labels``.
 
     A text without words scores as one without terms. Rows are scored one by one,
     so that nulls in other columns, repeated rows and an empty table need no care.
@@ -180,9 +184,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
-    score = toxicity(docs, labels)
-    packed = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    return packed.filter(score < threshold).select("row.*")
+    return docs.filter(toxicity(docs, labels) < threshold)
 
 
 def toxicity_of_documents(spark: SparkSession, location: str) -> DataFrame:
