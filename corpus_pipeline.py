@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Where every piece of the mix lies in the training sequences."""
-    return packing.pack(docs)
+    """Every piece of the mix with its ids and its place in a training sequence."""
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES = [
