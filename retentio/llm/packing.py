@@ -59,6 +59,7 @@ def pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity: int =
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[:len(columns)])
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
+        tokenizer.forget()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", whole_text().alias("text"))

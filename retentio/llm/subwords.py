@@ -14,7 +14,7 @@ PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Characters at which str.split() breaks a text but the vocabulary's pattern does not.
 UNUSUAL_BREAKS = re.compile("[\x1c-\x1f]")
 #: Words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 class Remembered(dict):
@@ -62,11 +62,15 @@ class WordTokenizer:
     def ids(self, text: str) -> bytes:
         if UNUSUAL_BREAKS.search(text):
             return self.encode(text)
-        for remembered in (self.words, self.runs, self.marks):
-            if len(remembered) > REMEMBERED_WORDS:
-                remembered.clear()
+        if max(len(self.words), len(self.runs), len(self.marks)) > REMEMBERED_WORDS:
+            self.forget()
         return b"".join(map(self.words.__getitem__, text.split()))
 
+    def forget(self) -> None:
+        """Free the memory of all words. A worker outlives its task and may serve other steps next."""
+        for remembered in (self.words, self.runs, self.marks):
+            remembered.clear()
+
 
 _tokenizers: dict[int, WordTokenizer] = {}
 
