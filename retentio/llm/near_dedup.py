@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm.bloom import filter_bits, key_filters, passes
@@ -198,26 +198,20 @@ def shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 found = np.flatnonzero(passes(node, shared.value) & (np.bincount(owner, minlength=len(texts)) > 0))
                 keep = np.isin(owner, found)
                 with np.errstate(over="ignore"):
-                    elements = (mix(hashes[keep] + occurrence[keep].astype(np.uint64)) >> np.uint64(32)).astype("<u4")
+                    elements = (mix(hashes[keep] + occurrence[keep].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
                 order = np.lexsort((elements, owner[keep]))
                 parts = np.split(elements[order], np.cumsum(np.bincount(owner, minlength=len(texts))[found])[:-1])
-                yield pd.DataFrame({"node": node[found],
-                                    "shingles": [p.tobytes() for p in parts[:len(found)]]})
+                lists = pd.Series([p.view(np.int32) for p in parts[:len(found)]], dtype=object)
+                yield pd.DataFrame({"node": node[found], "shingles": lists})
 
-    return (docs.select(whole_text().alias("text")).mapInPandas(listed, "node long, shingles binary")
+    return (docs.select(whole_text().alias("text")).mapInPandas(listed, "node long, shingles array<int>")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
 
 
-def similarities(first: pd.Series, second: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarities of pairs of shingle lists."""
-    out = []
-    for a, b in zip(first, second, strict=True):
-        a, b = np.frombuffer(a, dtype="<u4"), np.frombuffer(b, dtype="<u4")
-        both = np.concatenate([a, b])
-        both.sort(kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(shared / (len(both) - shared))
-    return pd.Series(out)
+def similarity(first: str, second: str) -> Column:
+    """Weighted Jaccard similarity of two shingle lists, whose occurrences are told apart."""
+    shared = F.size(F.array_intersect(first, second))
+    return shared / (F.size(first) + F.size(second) - shared)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -248,7 +242,7 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for shingles in batch["shingles"]:
-                np.add.at(counts, np.frombuffer(shingles, dtype="<u4") % COUNTERS, 1)
+                np.add.at(counts, shingles.view(np.uint32) % COUNTERS, 1)
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"counter": used, "count": counts[used]})
 
@@ -271,7 +265,7 @@ def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             sizes, rare = [], []
             for shingles in batch["shingles"]:
-                elements = np.frombuffer(shingles, dtype="<u4")
+                elements = shingles.view(np.uint32)
                 order = np.lexsort((elements, shared.value[elements % COUNTERS]))
                 sizes.append(len(elements))
                 rare.append(elements[order[:len(elements) - math.ceil(threshold * len(elements) - 1e-6) + 1]].astype("i8"))
@@ -309,7 +303,6 @@ def unlinked_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes (node, leader) whose texts are similar enough."""
-    similarity = F.pandas_udf(similarities, "double")
     return written(
         pairs.join(texts, "node").withColumnRenamed("shingles", "own")
         .join(texts.select(F.col("node").alias("leader"), "shingles"), "leader")
