@@ -5,13 +5,15 @@ set-similarity join: every block of a text is matched with every notice of which
 it holds at least a given share of the words. Words are ordered by how often
 they occur in all texts, rarest first, so that a block that lacks a notice's few
 rarest words is passed over, and blocks too short or matched too late in that
-order are dropped before words are compared.
+order are dropped before words are compared. As licenses can differ in a single
+word, a notice that names its license is found only where that name stands.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -34,14 +36,29 @@ NOTICES = {
     "General Public License": "gpl",
     "This work is licensed under the GNU General Public License, version 3": "gpl",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
+    "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
     "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
 }
+#: Names of licenses and the label of each. The longest name that stands at a place counts.
+NAMES = {
+    "apache license": "apache-2.0", "apache license version 1": "apache-1", "apache license 1": "apache-1",
+    "mit": "mit", "gnu general public license": "gpl", "mozilla public license": "mpl-2.0",
+    "creative commons attribution": "cc-by", "cc by": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa", "cc by sa": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc", "cc by nc": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa", "cc by nc sa": "cc-by-nc-sa",
+    "creative commons attribution noderivatives": "cc-by-nd", "cc by nd": "cc-by-nd",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd", "cc by nc nd": "cc-by-nc-nd",
+}
 #: Share of a notice's words that a block must hold.
 CONTAINMENT = 0.8
-#: Texts are cut into blocks of so many words, each half over the one before, so
-#: that any notice of up to half a block lies whole in one.
+#: Texts are cut into blocks, each half over the one before, so that any notice of up
+#: to half a block lies whole in one. Blocks have so many words, or twice, four times
+#: and so on as many for longer notices.
 BLOCK = 48
 PLACES = "array<struct<label: string, exact: boolean, first: long, last: long, score: double>>"
 
@@ -62,10 +79,34 @@ def phrase_places(words: list[str], phrases: dict[str, str]) -> Iterator[tuple[s
                 yield label, True, at, at + len(wanted) - 1, 1.0
 
 
+def name_places(words: list[str], names: dict[str, str]) -> dict[str, list[int]]:
+    """Where each license is named: the first words of the places, by label, in order."""
+    longest: dict[int, tuple[int, str]] = {}
+    for label, _, first, last, _ in phrase_places(words, names):
+        longest[first] = max(longest.get(first, (0, "")), (last, label))
+    found = defaultdict(list)
+    for first in sorted(longest):
+        found[longest[first][1]].append(first)
+    return found
+
+
+def by_block(notices: dict[str, str]) -> dict[int, dict[str, str]]:
+    """The notices by the length of block that they need."""
+    groups = defaultdict(dict)
+    for notice, label in notices.items():
+        block = BLOCK
+        while block < 2 * len(words_of(notice)):
+            block *= 2
+        groups[block][notice] = label
+    return groups
+
+
 class NoticeIndex:
     """Notices as sets of words, indexed by their rarest words."""
 
-    def __init__(self, notices: dict[str, str], frequency: dict[str, int], containment: float):
+    def __init__(self, notices: dict[str, str], names: dict[str, str], frequency: dict[str, int],
+                 containment: float, block: int):
+        self.block = block
         self.rank: dict[str, int] = {}
         vocabulary = {w for notice in notices for w in words_of(notice)}
         for word in sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)):
@@ -77,30 +118,34 @@ class NoticeIndex:
             # A block that holds `least` of the words holds one of the first few.
             for position, word in enumerate(ordered[:len(ordered) - least + 1]):
                 self.by_word[word].append((len(self.notices), position))
-            self.notices.append((label, ordered, least))
+            self.notices.append((label, label in name_places(words_of(notice), names), ordered, least))
         self.rarest = frozenset(self.by_word)
 
-    def places(self, words: list[str]) -> Iterator[tuple[str, bool, int, int, float]]:
-        """Blocks of ``words`` that hold enough of a notice, those of one label merged where they overlap."""
+    def places(self, words: list[str], named: dict[str, list[int]]) -> Iterator[tuple[str, bool, int, int, float]]:
+        """Blocks of ``words`` that hold enough of a notice, and its name if it has one.
+
+        Those of one label are merged where they overlap. ``named`` holds the places of names.
+        """
         if self.rarest.isdisjoint(words):
             return
         latest: dict[str, tuple[str, bool, int, int, float]] = {}
-        starts = {max(0, half) * (BLOCK // 2) for at, word in enumerate(words) if word in self.rarest
-                  for half in (at // (BLOCK // 2) - 1, at // (BLOCK // 2))}
+        step = self.block // 2
+        starts = {max(0, half) * step for at, word in enumerate(words) if word in self.rarest
+                  for half in (at // step - 1, at // step)}
         for start in sorted(starts):
-            block = words[start:start + BLOCK]
+            block = words[start:start + self.block]
             held = sorted(self.rank.keys() & set(block), key=self.rank.__getitem__)
             tried = set()
             for i, word in enumerate(held):
                 for number, position in self.by_word.get(word, ()):
-                    label, ordered, least = self.notices[number]
+                    label, has_name, ordered, least = self.notices[number]
                     possible = min(len(ordered) - position, len(held) - i)
                     if number in tried or len(block) < least or possible < least:
                         continue
                     tried.add(number)
                     shared = len(set(ordered).intersection(held))
                     score = shared / len(ordered)
-                    if shared < least:
+                    if shared < least or has_name and not any_within(named.get(label, []), start, start + len(block)):
                         continue
                     first, last = start, start + len(block) - 1
                     if label in latest:
@@ -113,6 +158,12 @@ class NoticeIndex:
         yield from latest.values()
 
 
+def any_within(places: list[int], start: int, end: int) -> bool:
+    """Whether one of the ordered ``places`` lies from ``start`` to ``end`` (exclusive)."""
+    at = bisect_left(places, start)
+    return at < len(places) and places[at] < end
+
+
 def word_frequency(docs: DataFrame, vocabulary: set[str]) -> dict[str, int]:
     """In how many texts each word of ``vocabulary`` occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,16 +178,17 @@ def word_frequency(docs: DataFrame, vocabulary: set[str]) -> dict[str, int]:
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: dict[str, str] = PHRASES,
-                  containment: float = CONTAINMENT) -> DataFrame:
+                  names: dict[str, str] = NAMES, containment: float = CONTAINMENT) -> DataFrame:
     """doc_id, n_words and the places where each whole text names a license.
 
     A place has a label, the numbers of its first and last word (from 0), a score
     (the share of the notice's words found) and ``exact``, true for phrases. Null
     and empty texts have no words; rows are treated one by one, so repeated rows
-    repeat. Notices must not be longer than half a block.
+    repeat. ``notices`` may be whole license texts.
     """
     vocabulary = {w for notice in notices for w in words_of(notice)}
-    index = NoticeIndex(notices, word_frequency(docs, vocabulary), containment)
+    frequency = word_frequency(docs, vocabulary)
+    indexes = [NoticeIndex(group, names, frequency, containment, block) for block, group in by_block(notices).items()]
     fields = ("label", "exact", "first", "last", "score")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +196,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: d
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = words_of(text)
-                places = [*phrase_places(words, phrases), *index.places(words)]
+                named = name_places(words, names)
+                places = [*phrase_places(words, phrases), *(p for index in indexes for p in index.places(words, named))]
                 rows.append((doc_id, len(words), [dict(zip(fields, p, strict=True)) for p in places]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "places"]).astype({"doc_id": batch["doc_id"].dtype})
 

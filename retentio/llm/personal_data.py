@@ -9,9 +9,8 @@ is trained on a small labelled table when the job starts and decodes every line.
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -61,25 +60,41 @@ EXAMPLES = (
 FILLINGS = 6
 MARKED = re.compile(r"\{(\w+):([^}]*)\}")
 WORD = re.compile(r"\S+")
+SMALL, CAPITAL, DIGIT = re.compile(r"[a-zà-ÿ]+"), re.compile(r"[A-ZÀ-Þ]+"), re.compile(r"[0-9]")
+NINES, NO_LETTER = re.compile(r"9+"), re.compile(r"[\W\d_]+")
 LABELS = ("", *KINDS)
-HASHED = 1 << 14
 #: Words decoded at once, or those of one line if it has more.
 WORDS_AT_ONCE = 200_000
 
 
-@lru_cache(maxsize=100_000)
-def shape_features(word: str) -> tuple[int, ...]:
-    """Hashed features of one word, for itself, as the word before and as the word after."""
-    shape = re.sub(r"[a-zà-ÿ]+", "a", re.sub(r"[A-ZÀ-Þ]+", "A", re.sub(r"[0-9]", "9", word)))
-    letters = re.sub(r"[\W\d_]+", "", word.lower())
-    own = (shape[:24], re.sub(r"9+", "9", shape)[:24], f"digits {min(shape.count('9'), 20)}", f"word {letters[:12]}")
-    return tuple(zlib.crc32(f"{side} {f}".encode()) % HASHED for side in ("at", "before", "after") for f in own)
+class Field(NamedTuple):
+    """A trained field: the number of each feature, label weights by side and feature, and label transitions.
+
+    The sides are the word itself, the word before and the word after. Features
+    not seen in training share number 0, which weighs nothing.
+    """
+
+    numbers: dict[str, int]
+    weights: np.ndarray
+    moves: np.ndarray
+
+
+def shape_features(word: str) -> tuple[str, str, str, str]:
+    """What the field knows of a word: its shape, the same with digits run together, its digits and its letters."""
+    core = word.rstrip(".,;:!?")
+    if core.isascii() and core.isalpha() and (core.islower() or core.istitle()):
+        # Most words; what follows gives the same for them, only slower.
+        shape = ("a" if core.islower() else "A" if len(core) == 1 else "Aa") + word[len(core):]
+        return shape[:24], shape[:24], "digits 0", f"word {core[:12].lower()}"
+    shape = SMALL.sub("a", CAPITAL.sub("A", DIGIT.sub("9", word)))
+    letters = NO_LETTER.sub("", word.lower())
+    return shape[:24], NINES.sub("9", shape)[:24], f"digits {min(shape.count('9'), 20)}", f"word {letters[:12]}"
 
 
-def line_features(words: list[str]) -> np.ndarray:
-    """One row of feature numbers for each word, neighbours included."""
-    known = np.array([shape_features(w) for w in ["", *words, ""]], dtype=np.int64)
-    return np.concatenate([known[1:-1, :4], known[:-2, 4:8], known[2:, 8:]], axis=1)
+def known_features(words: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
+    """One row of feature numbers for each word."""
+    known = [numbers.get(f, 0) for word in words for f in shape_features(word)]
+    return np.array(known, dtype=np.int64).reshape(-1, 4)
 
 
 def example_lines() -> Iterator[tuple[list[str], list[int]]]:
@@ -105,8 +120,8 @@ def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def train_field(steps: int = 150, rate: float = 0.3, ridge: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
-    """Feature weights and label transitions that make the examples' labels likeliest.
+def train_field(steps: int = 150, rate: float = 0.3, ridge: float = 0.01) -> Field:
+    """The field that makes the examples' labels likeliest.
 
     Gradients are expected minus observed counts, from the forward-backward
     recursion over all examples at once; lines are padded to one length.
@@ -114,12 +129,17 @@ def train_field(steps: int = 150, rate: float = 0.3, ridge: float = 0.01) -> tup
     lines = list(example_lines())
     n, longest, k = len(lines), max(len(w) for w, _ in lines), len(LABELS)
     used = np.array([len(w) for w, _ in lines])
+    seen = dict.fromkeys(f for words, _ in lines for word in ["", *words] for f in shape_features(word))
+    numbers = {feature: i for i, feature in enumerate(seen, 1)}
+    size = len(numbers) + 1
     features = np.zeros((n, longest, 12), dtype=np.int64)
     truth = np.zeros((n, longest), dtype=np.int64)
     for i, (words, labels) in enumerate(lines):
-        features[i, :len(words)], truth[i, :len(words)] = line_features(words), labels
+        known = known_features(["", *words, ""], numbers)
+        features[i, :len(words)] = np.concatenate([known[1:-1], known[:-2] + size, known[2:] + 2 * size], axis=1)
+        truth[i, :len(words)] = labels
     real = np.arange(longest) < used[:, None]
-    weights, moves = np.zeros((HASHED, k)), np.zeros((k, k))
+    weights, moves = np.zeros((3 * size, k)), np.zeros((k, k))
     squares, move_squares = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     observed = np.eye(k)[truth] * real[..., None]
     for _ in range(steps):
@@ -137,13 +157,15 @@ def train_field(steps: int = 150, rate: float = 0.3, ridge: float = 0.01) -> tup
         gradient = ridge * weights
         np.add.at(gradient, features, (expected - observed)[:, :, None, :])
         pairs = np.exp(forward[:, :-1, :, None] + moves + (scores + backward)[:, 1:, None, :] - total[..., None, None])
-        seen = observed[:, :-1, :, None] * observed[:, 1:, None, :]
-        move_gradient = ((pairs - seen) * real[:, 1:, None, None]).sum(axis=(0, 1)) + ridge * moves
+        steady = observed[:, :-1, :, None] * observed[:, 1:, None, :]
+        move_gradient = ((pairs - steady) * real[:, 1:, None, None]).sum(axis=(0, 1)) + ridge * moves
         squares += gradient ** 2
         move_squares += move_gradient ** 2
         weights -= rate * gradient / np.sqrt(squares)
         moves -= rate * move_gradient / np.sqrt(move_squares)
-    return weights, moves
+    weights = weights.reshape(3, size, k)
+    weights[:, 0] = 0
+    return Field(numbers, weights, moves)
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
@@ -197,7 +219,7 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def word_scores(lines: list[list[str]], weights: np.ndarray) -> np.ndarray:
+def word_scores(lines: list[list[str]], field: Field) -> np.ndarray:
     """Label scores of every word of the lines, which are laid end to end."""
     words = [""]
     for line in lines:
@@ -205,21 +227,20 @@ def word_scores(lines: list[list[str]], weights: np.ndarray) -> np.ndarray:
         words.append("")
     number = {word: i for i, word in enumerate(dict.fromkeys(words))}
     # A word adds to its own scores and to those of the words after and before it.
-    known = np.array([shape_features(word) for word in number]).reshape(-1, 3, 4)
-    parts = weights[known].sum(axis=2)
+    parts = field.weights[:, known_features(number, field.numbers)].sum(axis=2)
     at = np.fromiter(map(number.__getitem__, words), dtype=np.int64, count=len(words))
-    scores = parts[at[1:-1], 0] + parts[at[:-2], 1] + parts[at[2:], 2]
+    scores = parts[0, at[1:-1]] + parts[1, at[:-2]] + parts[2, at[2:]]
     return scores[at[1:-1] != number[""]]
 
 
-def guessed_spans(texts: list[str], weights: np.ndarray, moves: np.ndarray) -> list[list[Span]]:
+def guessed_spans(texts: list[str], field: Field) -> list[list[Span]]:
     """What the field labels in each text: runs of words with one label within a line."""
     found: list[list[Span]] = [[] for _ in texts]
     places, lines, size = [], [], 0
 
     def decode() -> None:
         lengths = np.array([len(words) for words in lines])
-        labels = viterbi(word_scores(lines, weights), lengths, moves)
+        labels = viterbi(word_scores(lines, field), lengths, field.moves)
         starts = np.cumsum(lengths) - lengths
         for i in np.flatnonzero(np.add.reduceat(labels != 0, starts, dtype=np.int64)):
             (number, at, line), before = places[i], 0
@@ -262,7 +283,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             spans = []
             for at in range(0, len(batch), 500):
                 texts = batch["text"][at:at + 500].tolist()
-                for text, guessed in zip(texts, guessed_spans(texts, *field.value), strict=True):
+                for text, guessed in zip(texts, guessed_spans(texts, field.value), strict=True):
                     sure = pattern_spans(text)
                     more = [g for g in guessed if all(g[2] <= s[1] or g[1] >= s[2] for s in sure)]
                     spans.append([dict(zip(("kind", "start", "end"), s, strict=True))

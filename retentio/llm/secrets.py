@@ -39,6 +39,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+#: Escapes of ASCII characters, of which alone further escapes can consist.
+PLAIN_ESCAPE = re.compile(r"%[0-7][0-9A-Fa-f]|\\u00[0-7][0-9A-Fa-f]")
+ESCAPE_START = re.compile(r"[%\\]")
+ESCAPE_BEGUN = re.compile(r"(?:%[0-7]?|\\(?:u(?:0(?:0[0-7]?)?)?)?)\Z")
+ESCAPE_ENDS = re.compile(rf"(?:{PLAIN_ESCAPE.pattern})\Z")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
 #: Compressed data is unpacked and scanned in parts of about so many bytes, as a few bytes can stand for gigabytes.
@@ -46,6 +51,8 @@ UNPACKED_AT_ONCE = 1 << 22
 #: Text up to its last character that no credential, escape or base64 run can hold.
 WHOLE_FINDS = re.compile(r"""(?s:.*)[^A-Za-z0-9+/_.=%\\"':\x20-]""")
 SPACES = re.compile(r"\x20{2,}")
+#: Text, the stretch (end exclusive) that it comes from, and whether it is that stretch unchanged.
+Part = tuple[str, int, int, bool]
 
 
 class Layer:
@@ -171,36 +178,75 @@ def decode_block(run: str) -> Iterator[str]:
         seen.add(digest.digest())
 
 
-def layers_in(layer: Layer) -> Iterator[Layer]:
-    """The layers one decoding below."""
-    text, pieces, out, at, size = layer.text, [], [], 0, 0
+def plain_escapes(text: str) -> Iterator[Part]:
+    """The text without escapes of ASCII characters, those that decoding puts together included.
+
+    Decoded characters may complete a further escape, as in ``%252541``. Each
+    character is therefore joined to those before it as soon as it is known, so a
+    long nest of escapes takes one pass.
+    """
+    held: list[Part] = []
+    at = 0
+    while True:
+        tail = "".join(part[0] for part in held[-6:])
+        whole = ESCAPE_ENDS.search(tail)
+        if whole:
+            width = len(whole[0])
+            held[-width:] = [(unescape(whole[0]), held[-width][1], held[-1][2], False)]
+        elif at < len(text) and ESCAPE_BEGUN.search(tail):
+            held.append((text[at], at, at + 1, True))
+            at += 1
+        else:
+            yield from held
+            start = ESCAPE_START.search(text, at)
+            stop = start.start() if start else len(text)
+            yield text[at:stop], at, stop, True
+            if not start:
+                return
+            held, at = [(text[stop], stop, stop + 1, True)], stop + 1
+
+
+def other_escapes(text: str) -> Iterator[Part]:
+    """The text with each run of escapes decoded."""
+    at = 0
     for m in ESCAPES.finditer(text):
-        if m.start() > at:
+        yield text[at:m.start()], at, m.start(), True
+        plain, at = unescape(m[0]), m.end()
+        width = len(m[0]) // len(plain)
+        if width * len(plain) == len(m[0]) and width in (3, 6):
+            for i, char in enumerate(plain):
+                yield char, m.start() + i * width, m.start() + (i + 1) * width, False
+        else:
+            yield plain, *m.span(), False
+    yield text[at:], at, len(text), True
+
+
+def rebuilt(layer: Layer, parts: Iterator[Part]) -> Layer:
+    """The layer that the parts of ``layer`` make up."""
+    out, pieces, size = [], [], 0
+    for text, start, end, kept in parts:
+        if kept and text:
             # What stays as it is keeps the pieces it had.
-            for here, there, stop, even in layer.pieces[bisect_right(layer.starts, at) - 1:]:
-                if here >= m.start():
+            for i in range(bisect_right(layer.starts, start) - 1, len(layer.pieces)):
+                here, there, stop, even = layer.pieces[i]
+                if here >= end:
                     break
-                shift = max(0, at - here)
-                pieces.append((size + max(here - at, 0), there + shift if even else there, stop, even))
-            out.append(text[at:m.start()])
-            size += m.start() - at
-        plain = unescape(m[0])
-        width = len(m[0]) // len(plain) if len(m[0]) in (3 * len(plain), 6 * len(plain)) else 0
-        for i in range(0, len(plain) if width else 1):
-            source = (m.start() + i * width, m.start() + (i + 1) * width) if width else m.span()
-            pieces.append((size + i, *layer.origin(*source), False))
-        out.append(plain)
-        size += len(plain)
-        at = m.end()
-    if out:
-        rest = Layer(text, layer.pieces)
-        if at < len(text):
-            for here, there, stop, even in rest.pieces[bisect_right(rest.starts, at) - 1:]:
-                shift = max(0, at - here)
-                pieces.append((size + max(here - at, 0), there + shift if even else there, stop, even))
-            out.append(text[at:])
-        yield Layer("".join(out), pieces)
-    for m in BASE64.finditer(text):
+                shift = max(0, start - here)
+                pieces.append((size + max(here - start, 0), there + shift if even else there, stop, even))
+        elif text:
+            pieces.append((size, *layer.origin(start, end), False))
+        out.append(text)
+        size += len(text)
+    return Layer("".join(out), pieces)
+
+
+def layers_in(layer: Layer) -> Iterator[Layer]:
+    """The layers one decoding below."""
+    if PLAIN_ESCAPE.search(layer.text):
+        yield rebuilt(layer, plain_escapes(layer.text))
+    elif ESCAPES.search(layer.text):
+        yield rebuilt(layer, other_escapes(layer.text))
+    for m in BASE64.finditer(layer.text):
         for inner in decode_block(m[0]):
             yield Layer(inner, [(0, *layer.origin(*m.span()), False)])
 

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -206,6 +207,58 @@ def test_licenses_in_any_case_and_nearly_word_for_word(spark):
     assert found[3].n_words == 0 and found[3].places == []
 
 
+def test_licenses_that_differ_in_one_word_are_told_apart(spark):
+    texts = {
+        "Released under the Apache License": set(),
+        "Released under the MIT License": {"mit"},
+        "Licensed under the Example License version 2.0": set(),
+        "Licensed under the Apache License, Version 2.0": {"apache-2.0"},
+        "Licensed under the Apache License, Version 1.0": set(),
+        "Licensed under CC BY-SA 4.0": {"cc-by", "cc-by-sa"},
+        "Licensed under CC BY-NC 4.0": {"cc-by", "cc-by-nc"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: {p.label for p in r.places} for r in found} == dict(enumerate(texts.values()))
+
+
+def test_notices_are_found_wherever_enough_of_their_words_stand(spark):
+    """Every block of every text against every notice, compared word set by word set."""
+    rng = random.Random(5)
+    whole_license = " ".join(f"term{rng.randrange(150)}" for _ in range(400))  # Made up, as long as a full license.
+    notices = {whole_license: "long", "one two three four five six": "short", "five six seven eight nine ten": "other"}
+    texts = []
+    for _ in range(60):
+        words = [rng.choice(WORDS) for _ in range(rng.randrange(700))]
+        for notice in rng.sample(list(notices), 2):
+            part = [w for w in notice.split() if rng.random() < rng.choice((0.7, 0.97))]
+            words[(at := rng.randrange(len(words) + 1)):at] = part
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {p.label for p in r.places} for r in licenses.find_licenses(docs, notices, {}).collect()}
+    want = {}
+    for i, text in enumerate(texts):
+        words, want[i] = text.split(), set()
+        for notice, label in notices.items():
+            wanted, step = set(notice.split()), 384 if label == "long" else 24
+            if any(len(wanted & set(words[at:at + 2 * step])) >= 0.8 * len(wanted) for at in range(0, len(words), step)):
+                want[i].add(label)
+    assert found == want and {"long", "short", "other"} <= set().union(*want.values())
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_long_nests_of_escapes_take_one_pass():
+    secret = "".join(f"%{ord(c):02X}" for c in "password=hunter22x")  # Made-up credential.
+    for nested in (secret.replace("%", "%25252525"), secret.replace("%", "\\u005cu0025"), secret.replace("%", "%%32%35")):
+        assert secrets.secret_spans(f"é {nested}")[-1] == ("decoded_assign", 2, 2 + len(nested))
+    started = time.monotonic()
+    long = "%" + "25" * 500_000
+    assert secrets.secret_spans(f"{long} {secret}")[-1] == ("decoded_assign", len(long) + 1, len(long) + 1 + len(secret))
+    assert secrets.secret_spans("%C3%A9%20" + secret) == [("decoded_assign", 9, 9 + len(secret))]
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_behind_layers_map_back():
     # Made-up credential.
     inner = "password=hunter22x"
