@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions.text import code, code_literal, norm, upper_code
-from retentio.operators import drift, tiers
+from retentio.operators import drift, restatements, tiers
 from retentio.operators.modeling import spring_roles
 from retentio.operators.ranking import percentile_rank, ratio
 from retentio.operators.scaling import scaled_test_scores
+from retentio.plans.backtesting import frozen_rows
 from retentio.plans.features import build_features, spring_spec
+from retentio.sources.schemas import FEATURE_COLUMNS
 from retentio.sources.warehouse import load_sources
 
 
@@ -31,6 +33,15 @@ def feature_drift(spark: SparkSession, location: str, current: str = "2024SP") -
         ratio(F.col("mean_after") - F.col("mean_before"), F.col("deviation_before")).alias("shift"), "ks")
 
 
+def feature_restatements(spark: SparkSession, location: str, term: str = "2024SP") -> DataFrame:
+    """How many students' predictors differ today from those frozen when a spring was scored."""
+    fresh = build_features(load_sources(spark, location), spring_spec(term)).filter(
+        F.col("start_term") == code_literal(term))
+    columns = [c for c in FEATURE_COLUMNS if c not in ("student_id", "start_term", "retained")]
+    changed = restatements.compare_versions(frozen_rows(spark, location, term), fresh, "student_id", columns)
+    return changed.withColumnsRenamed({"only_before": "frozen_only", "only_after": "fresh_only"})
+
+
 def scoring_rows(score_history: DataFrame) -> DataFrame:
     """Stored scores in canonical form, each once; rows without a score are left out."""
     return (score_history.filter(F.col("score_1").isNotNull())

@@ -9,7 +9,7 @@ import pytest
 
 from retentio.oracle import duckdb_frame, frames_differ
 from retentio.plans import evaluation as ev
-from retentio.plans import features, followup, monitoring, reports
+from retentio.plans import features, followup, monitoring, reports, supports
 
 CASES = [
     ("term_headcounts", reports.term_headcounts, reports.TERM_HEADCOUNTS_SQL, ["term", "home_college"]),
@@ -44,6 +44,7 @@ CASES = [
      ["cohort_order", "terms_later"]),
     ("score_drift", monitoring.score_drift, monitoring.SCORE_DRIFT_SQL, ["start_term", "home_college"]),
     ("tier_stability", monitoring.tier_stability, monitoring.TIER_STABILITY_SQL, ["start_term"]),
+    ("support_effect", supports.support_effect, supports.SUPPORT_EFFECT_SQL, ["start_term"]),
     ("threshold_curves", ev.threshold_curves, ev.THRESHOLD_CURVES_SQL, ["start_term", "threshold"]),
 ]
 
