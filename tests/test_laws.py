@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from retentio.functions.bins import edges_array, right_closed_bin
 from retentio.operators import ranking, sampling
 from retentio.operators.evaluation import brier_skill, roc_auc
+from retentio.operators.registration import first_registration
 from retentio.operators.scaling import scaled_test_scores
 from retentio.operators.smote import nearest, smote
 from retentio.operators.tiers import assign_tiers, tier_policy
 from retentio.operators.timeline import prior_term_gpa, retention_label
-from retentio.sources.schemas import STUDENT_TERMS
+from retentio.sources.schemas import REGISTRATIONS, STUDENT_TERMS
 
 
 def _terms(spark, rows):
@@ -32,6 +33,19 @@ def test_label_ignores_return_after_gap(spark):
     assert got == {202202: 1, 202203: 0, 202303: 0}
 
 
+def test_first_registration_keeps_section_copies_off_the_driver(spark, capsys):
+    # Made-up events for the test; the section of student 2 is missing.
+    day = dt.datetime(2024, 1, 10, 9)
+    events = spark.createDataFrame([(1, "1", "2024SP", "A", "E", "cred", day), (2, "2", "2024SP", "B", "E", "cred", day)],
+                                   REGISTRATIONS)
+    # A table that Spark knows to be small, and would therefore broadcast.
+    sections = spark.sql("SELECT 'A' AS class_section, DATE'2024-01-16' AS start_date")
+    got = first_registration(events, sections)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(row) for row in got.collect()} == {("1", "2024SP", -6), ("2", "2024SP", None)}
+
+
 def test_prior_gpa_skips_unenrolled_terms(spark):
     st = _terms(spark, [("1", "2022FA", 202202, "yes", 3.0), ("1", "2023SP", 202203, "no", 2.0),
                         ("1", "2023FA", 202302, "yes", 3.5)])
