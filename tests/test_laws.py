@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions.bins import edges_array, right_closed_bin
 from retentio.operators import ranking, sampling
+from retentio.operators.cohort import eligible_rows
 from retentio.operators.evaluation import brier_skill, roc_auc
 from retentio.operators.registration import first_registration
 from retentio.operators.scaling import scaled_test_scores
@@ -46,6 +47,20 @@ def test_first_registration_keeps_section_copies_off_the_driver(spark, capsys):
     assert {tuple(row) for row in got.collect()} == {("1", "2024SP", -6), ("2", "2024SP", None)}
 
 
+def test_cohort_keeps_awards_off_the_driver(spark, capsys):
+    # Made-up student-terms for the test; student 2 got a degree in the term.
+    rows = [(i, "2024SP", 202403, "yes", "semester credit", "no", "aa", "associate in arts-aa") for i in ("1", "2")]
+    terms = spark.createDataFrame(rows, "student_id string, term string, term_order int, enrolled string, "
+                                        "instructional_area string, early_college string, declared_degree string, "
+                                        "academic_plan string")
+    # A table that Spark knows to be small, and would therefore broadcast.
+    degrees = spark.sql("SELECT * FROM VALUES ('2', 202403), ('3', 202402) AS awards(student_id, term_order)")
+    got = eligible_rows(terms, degrees, ["2024SP"])
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [row["student_id"] for row in got.collect()] == ["1"]
+
+
 def test_prior_gpa_skips_unenrolled_terms(spark):
     st = _terms(spark, [("1", "2022FA", 202202, "yes", 3.0), ("1", "2023SP", 202203, "no", 2.0),
                         ("1", "2023FA", 202302, "yes", 3.5)])
