@@ -176,10 +176,12 @@ def mix(docs: DataFrame) -> DataFrame:
     takes words from it, with the text cut to the words taken; the text stays as
     it is where all are taken. n_chars, if there is such a column, follows the text.
     """
-    placed, drawn = plan(docs, *[F.col(f"`{c}`") for c in docs.columns])
-    parts = (blocks_of(placed.drop("row")).join(drawn, ["source_no", "block"])
-             .groupBy("source_no", "place", "turn")
-             .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("parts")))
+    # Places and blocks are worked out by number, so that the texts are shuffled only once.
+    numbered = written(docs.withColumn("_number", F.monotonically_increasing_id()), "mix-texts")
+    placed, drawn = plan(numbered, "_number")
+    parts = (blocks_of(placed).join(drawn, ["source_no", "block"])
+             .groupBy(F.col("row._number").alias("_number"), F.col("size").alias("_size"), "turn")
+             .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_parts")).drop("turn"))
 
     @F.pandas_udf("string")
     def taken(text: pd.Series, size: pd.Series, parts: pd.Series) -> pd.Series:
@@ -197,9 +199,9 @@ def mix(docs: DataFrame) -> DataFrame:
             out.append(whole)
         return pd.Series(out, dtype=object)
 
-    mixed = placed.join(parts, ["source_no", "place"]).withColumn("_text", taken("row.text", "size", "parts"))
+    mixed = numbered.join(parts, "_number").withColumn("_text", taken("text", "_size", "_parts"))
     replaced = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return mixed.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return mixed.select(*[replaced.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -194,6 +194,19 @@ def test_mix_meets_targets_and_takes_no_document_thrice(odd_docs, no_docs):
     assert mixing.words_taken(no_docs).count() == 0
 
 
+def test_mix_places_documents_without_their_texts(odd_docs, monkeypatch):
+    placed, running_total = [], mixing.running_total
+
+    def watched(df, *rest):
+        placed.append(df.schema.simpleString())
+        return running_total(df, *rest)
+
+    monkeypatch.setattr(mixing, "running_total", watched)
+    mixing.mix(odd_docs)
+    assert placed
+    assert not [columns for columns in placed if "text:" in columns]
+
+
 def test_permutation_is_one():
     for size in (1, 2, 7, 1000):
         assert sorted(mixing.permuted(np.arange(size), size, 3)) == list(range(size))
