@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from retentio.functions.bins import edges_array, right_closed_bin
@@ -17,7 +18,9 @@ from retentio.operators.scaling import scaled_test_scores
 from retentio.operators.smote import nearest, smote
 from retentio.operators.tiers import assign_tiers, tier_policy
 from retentio.operators.timeline import prior_term_gpa, retention_label
-from retentio.sources.schemas import REGISTRATIONS, STUDENT_TERMS
+from retentio.plans.features import build_features, fall_spec, spring_spec
+from retentio.sources.schemas import REGISTRATIONS, SOURCE_SCHEMAS, STUDENT_TERMS
+from retentio.sources.warehouse import load_sources
 
 
 def _terms(spark, rows):
@@ -34,6 +37,29 @@ def test_label_ignores_return_after_gap(spark):
     assert got == {202202: 1, 202203: 0, 202303: 0}
 
 
+@pytest.mark.parametrize(("spec", "term", "order"), [(spring_spec(), "2024SP", 202303), (fall_spec(), "2024FA", 202402)])
+def test_feature_table_keeps_its_lookups_off_the_driver(spark, capsys, tmp_path, spec, term, order):
+    # Made-up rows for the test, in tables that Spark knows to be small and would therefore broadcast.
+    day = dt.datetime(2024, 1, 10, 9)
+    rows = {
+        "tests": [("1", "ACT - Composite", "act", 21.0, 202202), ("1", "Waiver", "placement test waiver", None, 202202)],
+        "registrations": [(1, "1", term, "A", "E", "cred", day)],
+        "class_sections": [("A", term, "TR", "Title", dt.date(2024, 1, 16), "Online")],
+        "financial_aid": [("1", "PELL", 2024, "yes", 1.0), ("1", "PELL", 2025, "yes", 1.0)],
+        "service_indicators": [("1", term, "BRIDG", day, None)],
+        "degrees": [("2", order, "AA", dt.date(2024, 5, 1))],
+    }
+    tables = {name: spark.createDataFrame(held, SOURCE_SCHEMAS[name]) for name, held in rows.items()}
+    tables["student_terms"] = _terms(spark, [("1", term, order, "yes", 3.0)])
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = build_features(load_sources(spark, str(tmp_path)), spec)
+    found = got.first()
+    assert (found.act_composite, found.count_tests, found.test_waiver, found.first_reg, found.pell_eligible) == (21, 1, 1, -6, 1)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_first_registration_keeps_section_copies_off_the_driver(spark, capsys):
     # Made-up events for the test; the section of student 2 is missing.
     day = dt.datetime(2024, 1, 10, 9)
